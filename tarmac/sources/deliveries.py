@@ -75,6 +75,6 @@ def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_deliveries(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write raw records as CSV files with a header, each delivery in one file."""
+    """Write raw records as CSV files with a header; every delivery lands whole in one file."""
     (select_raw(df).repartition("source_file").sortWithinPartitions("source_file")
      .write.mode(mode).options(**_WRITE_OPTIONS).csv(path))
