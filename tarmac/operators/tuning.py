@@ -25,6 +25,8 @@ from tarmac.operators.families import Family, GridPoint
 
 log = logging.getLogger(__name__)
 
+TREE_FAMILIES = ("random_forest", "gradient_boosted_trees", "decision_tree")
+
 FOLD_SCHEMA = "family string, grid_index int, fold int, fold_rows bigint, r2 double"
 POINT_SCHEMA = "family string, family_order int, grid_index int, params string"
 
@@ -105,11 +107,11 @@ def points_frame(spark: SparkSession, families: list[Family]) -> DataFrame:
     return spark.createDataFrame(rows, POINT_SCHEMA)
 
 
-def _fit_all(tasks, data: DataFrame, parallelism: int):
-    """Fit (family, point, param map) tasks on ``data``; failures are kept."""
+def _fit_all(tasks, parallelism: int):
+    """Fit (family, point, param map, data) tasks; a failed fit is kept as a reason."""
 
     def fit(task):
-        fam, point, pmap = task
+        fam, point, pmap, data = task
         try:
             return point, fam.estimator.fit(data, pmap), None
         except Exception as err:  # a refused fit is reported, not fatal
@@ -120,7 +122,7 @@ def _fit_all(tasks, data: DataFrame, parallelism: int):
     if parallelism <= 1 or len(tasks) <= 1:
         return [fit(t) for t in tasks]
     with ThreadPool(min(parallelism, len(tasks))) as pool:
-        return pool.map(fit, tasks)
+        return pool.map(fit, tasks, chunksize=1)
 
 
 def _tasks(families: list[Family]):
@@ -149,14 +151,22 @@ def cross_validate(train: DataFrame, families: list[Family], *, k: int = 5,
     """
     spark = train.sparkSession
     tasks = _tasks(families)
+    # All fits of all folds go to one pool, so no fold waits for another.
+    # Tree families go first: the longest fits start early and the short
+    # linear fits fill the gaps.
+    ordered = sorted(tasks, key=lambda t: t[0].name not in TREE_FAMILIES)
+    fold_tasks = [(fam, point, pmap, train.filter(F.col(fold_col) != fold), fold)
+                  for fold in range(k) for fam, point, pmap in ordered]
+    outcomes = _fit_all([t[:4] for t in fold_tasks], parallelism)
     fold_rows: list[tuple] = []
     failures: dict[tuple[str, int], str] = {}
     kept: dict[tuple[str, int, int], Model] = {}
     for fold in range(k):
-        inside = train.filter(F.col(fold_col) != fold)
         held = train.filter(F.col(fold_col) == fold)
         fitted = []
-        for point, model, reason in _fit_all(tasks, inside, parallelism):
+        for (_, point, _, _, f), (_, model, reason) in zip(fold_tasks, outcomes):
+            if f != fold:
+                continue
             if model is None:
                 failures[(point.family, point.grid_index)] = reason
             else:
@@ -169,7 +179,7 @@ def cross_validate(train: DataFrame, families: list[Family], *, k: int = 5,
                               by=["family", "grid_index"]).collect():
                 scores[(r["family"], r["grid_index"])] = (r["n_rows"], r["r2"])
         held_rows = None
-        for fam, point, _ in tasks:
+        for _, point, _ in tasks:
             key = (point.family, point.grid_index)
             if key in failures:
                 continue
@@ -196,8 +206,8 @@ def refit_best(result: TuningResult, train: DataFrame, parallelism: int = 4) ->
             continue
         for p, m in zip(fam.points, fam.param_maps()):
             if p.grid_index == best[fam.name]:
-                tasks.append((fam, p, m))
-    for point, model, _ in _fit_all(tasks, train, parallelism):
+                tasks.append((fam, p, m, train))
+    for point, model, _ in _fit_all(tasks, parallelism):
         if model is not None:
             result.refits[point.family] = model
             result.best_points[point.family] = point

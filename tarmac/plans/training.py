@@ -59,10 +59,24 @@ class TrainingRun:
 
 def training_rows(prepared: DataFrame, *, seed: int = DEFAULT_SEED, k: int = 5,
                   train_fraction: float = 0.7) -> DataFrame:
-    """Assembled trainable rows with ``side`` and ``fold``."""
-    return (assemble(prepared)
+    """Assembled trainable rows with ``side`` and ``fold``, spread over the cluster."""
+    rows = (assemble(prepared)
             .transform(lambda d: with_side(d, train_fraction, seed))
             .transform(lambda d: with_fold(d, k, seed)))
+    return spread(rows)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """At least one partition per executor core, so every fit runs on all cores.
+
+    A small prepared table can arrive as one file and one partition; a large
+    one keeps its own partitioning. The round-robin repartition is balanced
+    whatever the keys, and deterministic because Spark sorts rows before it.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def train_models(typed: DataFrame, grid: list[GridPoint], family_names: list[str] | None = None, *,
