@@ -14,9 +14,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param.shared import HasOutputCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +44,18 @@ def category_counts(df: DataFrame) -> DataFrame:
     return counts.withColumn("category_index", (F.row_number().over(order) - 1).cast("int"))
 
 
+class EmptyVector(Transformer, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds a zero-slot vector column: the one-hot vector of a role with a
+    single category, which keeps no slot once the last one is dropped."""
+
+    def __init__(self, outputCol: str = "vector") -> None:
+        super().__init__()
+        self._set(outputCol=outputCol)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn(self.getOutputCol(), array_to_vector(F.array().cast("array<double>")))
+
+
 @dataclass
 class AirportEncoder:
     """A fitted airport encoder and the codes behind its slots.
@@ -79,14 +93,21 @@ def encoder_from_counts(counts: DataFrame, unseen: str = "error") -> AirportEnco
                                                handleInvalid=invalid)
                 for role, col, idx, _ in ROLES]
     # The indexers' output metadata carries the category counts, so fitting
-    # the one-hot stage reads no rows.
+    # the one-hot stage reads no rows. A role with one category and no slot
+    # for unknown codes gets an empty vector instead.
+    single = [(idx, vec) for role, _, idx, vec in ROLES
+              if unseen != "keep" and len(labels[role]) <= 1]
+    encoded = [(idx, vec) for _, _, idx, vec in ROLES if (idx, vec) not in single]
     probe = counts.sparkSession.createDataFrame([], "Origin string, Dest string")
     indexed = PipelineModel(stages=indexers).transform(probe)
-    onehot = OneHotEncoder(
-        inputCols=[i for _, _, i, _ in ROLES], outputCols=[v for _, _, _, v in ROLES],
-        dropLast=True, handleInvalid="error",
-    ).fit(indexed)
-    return AirportEncoder(PipelineModel(stages=[*indexers, onehot]), labels, unseen)
+    stages = list(indexers)
+    if encoded:
+        stages.append(OneHotEncoder(
+            inputCols=[i for i, _ in encoded], outputCols=[v for _, v in encoded],
+            dropLast=True, handleInvalid="error",
+        ).fit(indexed))
+    stages.extend(EmptyVector(outputCol=v) for _, v in single)
+    return AirportEncoder(PipelineModel(stages=stages), labels, unseen)
 
 
 def fit_airport_encoder(df: DataFrame, unseen: str = "error") -> AirportEncoder:
