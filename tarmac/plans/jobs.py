@@ -165,6 +165,11 @@ def delay_by_year_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.total_delay(typed(spark, tables_dir), ["Year", "Month"], with_count=True)
 
 
+def delay_by_carrier_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights and total arrival delay per carrier and flight month."""
+    return reports.total_delay(typed(spark, tables_dir), ["UniqueCarrier", "Year", "Month"], with_count=True)
+
+
 def delay_report_grouping_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.delay_report_sets(typed(spark, tables_dir))
 
@@ -184,7 +189,8 @@ def late_delivered_rows_by_file(spark: SparkSession, tables_dir: str) -> DataFra
 def latest_flight_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ["flight_id", "source_file", "received_at", "Year", "Month", "DayofMonth",
             "UniqueCarrier", "Origin", "Dest", "Cancelled", "Diverted", "ArrDelay", "DepDelay"]
-    current = latest_versions(typed(spark, tables_dir))
+    # Prune first: the reduction carries whole rows, so narrow rows shuffle less.
+    current = latest_versions(typed(spark, tables_dir).select(*cols))
     return write_table(current.select(*cols), fresh_path(spark, "current_flights"))
 
 
