@@ -41,9 +41,16 @@ from tarmac.operators.splits import DEFAULT_SEED, with_fold, with_side
 from tarmac.operators.tuning import cross_validate, score_models, test_r2_by_family
 from tarmac.operators.versions import latest_versions
 from tarmac.plans import quality
-from tarmac.plans.preparation import PREPARED_COLUMNS, Prepared, derive, prepare, typed_flights
+from tarmac.plans.preparation import (
+    PREPARED_COLUMNS,
+    Prepared,
+    derive,
+    null_label_count,
+    prepare,
+    typed_flights,
+)
 from tarmac.plans.training import TrainingRun, training_rows
-from tarmac.sources.csv_export import write_prepared_csv
+from tarmac.sources.csv_export import read_prepared_csv, write_prepared_csv
 from tarmac.sources.deliveries import read_raw_table
 from tarmac.sources.storage import fresh_path, write_table
 
@@ -97,7 +104,6 @@ def null_target_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def null_target_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tarmac.plans.preparation import null_label_count
     n, total = null_label_count(typed(spark, tables_dir))
     return spark.createDataFrame([(n, total)], "null_labels bigint, total_rows bigint")
 
@@ -295,7 +301,6 @@ def export_prepared_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = prepared_rows(spark, tables_dir).prepared.table
     path = fresh_path(spark, "prepared_csv")
     write_prepared_csv(table, path)
-    from tarmac.sources.csv_export import read_prepared_csv
     return read_prepared_csv(spark, path)
 
 

@@ -151,3 +151,10 @@ def test_r2_guards(spark):
     empty = spark.createDataFrame([], "ArrDelay double, prediction double")
     row = r2_table(empty).first()
     assert row["n_rows"] == 0 and row["r2"] is None
+
+
+def test_prepared_plan_stays_in_the_jvm(delivery):
+    """No Python evaluation anywhere in preparation: typing, filters, encoders
+    and derivations are all native expressions."""
+    plan = prepare(delivery).table._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "ArrowEval" not in plan
