@@ -1,4 +1,4 @@
--- The latest delivered row per flight; full-row order breaks exact ties.
+-- The latest delivered row per flight; the reported columns, in order, break exact ties.
 WITH typed AS (
   SELECT
     flight_id,
@@ -35,5 +35,5 @@ WITH typed AS (
     TRY_CAST(regexp_extract(LateAircraftDelay, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS INTEGER) AS LateAircraftDelay
   FROM ontime_rows)
 SELECT flight_id, source_file, received_at, Year, Month, DayofMonth, UniqueCarrier, Origin, Dest, Cancelled, Diverted, ArrDelay, DepDelay
-FROM (SELECT *, row_number() OVER (PARTITION BY flight_id ORDER BY received_at DESC, source_file DESC, Year DESC NULLS LAST, Month DESC NULLS LAST, DayofMonth DESC NULLS LAST, DayOfWeek DESC NULLS LAST, DepTime DESC NULLS LAST, CRSDepTime DESC NULLS LAST, ArrTime DESC NULLS LAST, CRSArrTime DESC NULLS LAST, UniqueCarrier DESC NULLS LAST, FlightNum DESC NULLS LAST, TailNum DESC NULLS LAST, ActualElapsedTime DESC NULLS LAST, CRSElapsedTime DESC NULLS LAST, AirTime DESC NULLS LAST, ArrDelay DESC NULLS LAST, DepDelay DESC NULLS LAST, Origin DESC NULLS LAST, Dest DESC NULLS LAST, Distance DESC NULLS LAST, TaxiIn DESC NULLS LAST, TaxiOut DESC NULLS LAST, Cancelled DESC NULLS LAST, CancellationCode DESC NULLS LAST, Diverted DESC NULLS LAST, CarrierDelay DESC NULLS LAST, WeatherDelay DESC NULLS LAST, NASDelay DESC NULLS LAST, SecurityDelay DESC NULLS LAST, LateAircraftDelay DESC NULLS LAST) AS rn FROM typed)
+FROM (SELECT *, row_number() OVER (PARTITION BY flight_id ORDER BY received_at DESC, source_file DESC, Year DESC NULLS LAST, Month DESC NULLS LAST, DayofMonth DESC NULLS LAST, UniqueCarrier DESC NULLS LAST, Origin DESC NULLS LAST, Dest DESC NULLS LAST, Cancelled DESC NULLS LAST, Diverted DESC NULLS LAST, ArrDelay DESC NULLS LAST, DepDelay DESC NULLS LAST) AS rn FROM typed)
 WHERE rn = 1
