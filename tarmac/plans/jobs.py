@@ -39,7 +39,7 @@ from tarmac.operators.encoding import category_counts, encoder_from_counts, vect
 from tarmac.operators.families import GridPoint, families, read_grid
 from tarmac.operators.splits import DEFAULT_SEED, with_fold, with_side
 from tarmac.operators.tuning import cross_validate, score_models, test_r2_by_family
-from tarmac.operators.versions import latest_versions
+from tarmac.operators.versions import upsert_latest
 from tarmac.plans import quality
 from tarmac.plans.preparation import (
     PREPARED_COLUMNS,
@@ -196,7 +196,7 @@ def latest_flight_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ["flight_id", "source_file", "received_at", "Year", "Month", "DayofMonth",
             "UniqueCarrier", "Origin", "Dest", "Cancelled", "Diverted", "ArrDelay", "DepDelay"]
     # Prune first: the reduction carries whole rows, so narrow rows shuffle less.
-    current = latest_versions(typed(spark, tables_dir).select(*cols))
+    current = upsert_latest(None, typed(spark, tables_dir).select(*cols))
     return write_table(current.select(*cols), fresh_path(spark, "current_flights"))
 
 
@@ -445,6 +445,9 @@ def train_and_evaluate_delay_model(spark: SparkSession, tables_dir: str) -> Data
     log.info("delay reports: %d rows", len(dims))
     run = training_run(spark, tables_dir)
     sel = run.tuning.selection().first()
+    model_path = fresh_path(spark, "selected_model")
+    run.scoring_model(sel["family"]).write().save(model_path)
+    log.info("selected %s model with its airport encoders saved to %s", sel["family"], model_path)
     scored = run.tuning.refits[sel["family"]].transform(run.test)
     r2 = r2_table(scored).first()
     return spark.createDataFrame(

@@ -158,3 +158,22 @@ def test_prepared_plan_stays_in_the_jvm(delivery):
     and derivations are all native expressions."""
     plan = prepare(delivery).table._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_latest_versions_upsert_is_order_free_and_idempotent(spark):
+    from tarmac.operators.versions import upsert_latest
+    import datetime as dt
+    t = [dt.datetime(2008, m, 1) for m in (2, 3, 4)]
+    # Made-up deliveries: flight 1 re-delivered with a corrected delay, flight 2 repeated.
+    first = spark.createDataFrame([(1, "ontime_2008_01.csv", t[0], 10), (2, "ontime_2008_01.csv", t[0], 5),
+                                   (2, "ontime_2008_01.csv", t[0], 5)],
+                                  "flight_id long, source_file string, received_at timestamp, ArrDelay int")
+    second = spark.createDataFrame([(1, "ontime_2008_02.csv", t[1], 12), (3, "ontime_2008_02.csv", t[1], None)],
+                                   first.schema)
+    a = upsert_latest(upsert_latest(None, first), second)
+    b = upsert_latest(upsert_latest(None, second), first)
+    c = upsert_latest(a, second)
+    rows = {r["flight_id"]: r["ArrDelay"] for r in a.collect()}
+    assert rows == {1: 12, 2: 5, 3: None}
+    for other in (b, c):
+        assert a.exceptAll(other).count() == 0 and other.exceptAll(a).count() == 0
