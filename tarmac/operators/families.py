@@ -76,22 +76,29 @@ def read_grid(grid: DataFrame) -> list[GridPoint]:
     return points
 
 
+# Tree engine settings that change speed, not models: node ids are cached
+# between levels (checkpointed to the session's checkpoint folder) and more
+# nodes are split per pass over the data. Each task may allocate this much.
+TREE_ENGINE = {"cacheNodeIds": True, "maxMemoryInMB": 512, "checkpointInterval": 10}
+
+
 def make_estimator(name: str, max_iter: int | None, label: str = "ArrDelay",
                    features: str = "features", seed: int = 42) -> Estimator:
     """The family's regressor with the job's fixed settings; grid values come later."""
     common = {"labelCol": label, "featuresCol": features, "predictionCol": "prediction"}
+    trees = {**common, **TREE_ENGINE}
     if name == "linear":
         return LinearRegression(maxIter=max_iter or 10, **common)
     if name == "random_forest":
-        return RandomForestRegressor(seed=seed, **common)
+        return RandomForestRegressor(seed=seed, **trees)
     if name == "generalized_linear":
         # The base penalty is always replaced by the grid's value.
         return GeneralizedLinearRegression(family="gaussian", link="identity",
                                            maxIter=max_iter or 10, regParam=0.3, **common)
     if name == "decision_tree":
-        return DecisionTreeRegressor(seed=seed, **common)
+        return DecisionTreeRegressor(seed=seed, **trees)
     if name == "gradient_boosted_trees":
-        return GBTRegressor(maxIter=max_iter or 10, seed=seed, **common)
+        return GBTRegressor(maxIter=max_iter or 10, seed=seed, **trees)
     raise ValueError(f"unknown regression family {name!r}")
 
 

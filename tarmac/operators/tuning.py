@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.metrics import r2_table
 from tarmac.operators.families import Family, GridPoint
+from tarmac.sources.storage import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
@@ -150,6 +151,7 @@ def cross_validate(train: DataFrame, families: list[Family], *, k: int = 5,
     ``keep_fold_models`` the per-fold models are kept for inspection.
     """
     spark = train.sparkSession
+    ensure_checkpoint_dir(spark)
     tasks = _tasks(families)
     # All fits of all folds go to one pool, so no fold waits for another.
     # Tree families go first: the longest fits start early and the short

@@ -52,7 +52,7 @@ from tarmac.plans.preparation import (
 from tarmac.plans.training import TrainingRun, training_rows
 from tarmac.sources.csv_export import read_prepared_csv, write_prepared_csv
 from tarmac.sources.deliveries import read_raw_table
-from tarmac.sources.storage import fresh_path, write_table
+from tarmac.sources.storage import ensure_checkpoint_dir, fresh_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -340,6 +340,7 @@ def cross_validation_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _fit_grid(spark: SparkSession, tables_dir: str, family: str):
     """Fit every grid point of ``family`` on the training rows."""
     base = prepared_rows(spark, tables_dir)
+    ensure_checkpoint_dir(spark)
     fam = families(grid_points(spark, tables_dir), [family], seed=SEED)[0]
     train = base.rows.filter(F.col("side") == "train")
     fitted = []
