@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.casting import cast_schema
 from tarmac.functions.derived import clock_minutes, distance_km
-from tarmac.functions.metrics import r2_table
 from tarmac.operators import cleaning, reports
 from tarmac.operators.assembly import (
     ALL_COLUMN_INPUTS,
@@ -37,7 +36,7 @@ from tarmac.operators.assembly import (
 )
 from tarmac.operators.encoding import category_counts, encoder_from_counts, vectors_as_arrays
 from tarmac.operators.families import GridPoint, families, read_grid
-from tarmac.operators.splits import DEFAULT_SEED, with_fold, with_side
+from tarmac.operators.splits import DEFAULT_SEED
 from tarmac.operators.tuning import cross_validate, score_models, test_r2_by_family
 from tarmac.operators.versions import upsert_latest
 from tarmac.plans import quality
@@ -49,7 +48,7 @@ from tarmac.plans.preparation import (
     prepare,
     typed_flights,
 )
-from tarmac.plans.training import TrainingRun, training_rows
+from tarmac.plans.training import TrainingRun, evaluate_selected, training_rows
 from tarmac.sources.csv_export import read_prepared_csv, write_prepared_csv
 from tarmac.sources.deliveries import read_raw_table
 from tarmac.sources.storage import ensure_checkpoint_dir, fresh_path, write_table
@@ -445,15 +444,12 @@ def train_and_evaluate_delay_model(spark: SparkSession, tables_dir: str) -> Data
     dims = reports.explore(t).collect()          # the four delay reports
     log.info("delay reports: %d rows", len(dims))
     run = training_run(spark, tables_dir)
-    sel = run.tuning.selection().first()
+    result = evaluate_selected(run)
+    family = result.first()["family"]
     model_path = fresh_path(spark, "selected_model")
-    run.scoring_model(sel["family"]).write().save(model_path)
-    log.info("selected %s model with its airport encoders saved to %s", sel["family"], model_path)
-    scored = run.tuning.refits[sel["family"]].transform(run.test)
-    r2 = r2_table(scored).first()
-    return spark.createDataFrame(
-        [(sel["family"], sel["grid_index"], sel["params"], sel["mean_r2"], r2["n_rows"], r2["r2"])],
-        "family string, grid_index int, params string, cv_mean_r2 double, test_rows bigint, test_r2 double")
+    run.scoring_model(family).write().save(model_path)
+    log.info("selected %s model with its airport encoders saved to %s", family, model_path)
+    return result
 
 
 def tune_all_families(spark: SparkSession, tables_dir: str) -> DataFrame:

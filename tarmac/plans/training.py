@@ -18,6 +18,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+RESULT_SCHEMA = ("family string, grid_index int, params string, cv_mean_r2 double, "
+                 "test_rows bigint, test_r2 double")
+
+from tarmac.functions.metrics import r2_table
 from tarmac.operators.assembly import FEATURE_INPUTS, assemble, feature_layout
 from tarmac.operators.families import GridPoint, families
 from tarmac.operators.splits import DEFAULT_SEED, with_fold, with_side
@@ -89,3 +93,23 @@ def train_models(typed: DataFrame, grid: list[GridPoint], family_names: list[str
     train = rows.filter(F.col("side") == "train")
     tuning = cross_validate(train, fams, k=k, parallelism=parallelism)
     return TrainingRun(prep, rows, tuning, seed)
+
+
+def evaluate_selected(run: TrainingRun) -> DataFrame:
+    """One row: the selected family and grid point, its mean CV R², and the
+    R² of its refitted model on the test rows (which took no part in tuning)."""
+    sel = run.tuning.selection().first()
+    scored = run.tuning.refits[sel["family"]].transform(run.test)
+    r2 = r2_table(scored).first()
+    return run.tuning.spark.createDataFrame(
+        [(sel["family"], sel["grid_index"], sel["params"], sel["mean_r2"], r2["n_rows"], r2["r2"])],
+        RESULT_SCHEMA)
+
+
+def train_and_evaluate(typed: DataFrame, grid: list[GridPoint], family_names: list[str] | None = None, *,
+                       seed: int = DEFAULT_SEED, k: int = 5, parallelism: int = 4,
+                       prepared_path: str | None = None) -> tuple[TrainingRun, DataFrame]:
+    """The whole job over typed flights: the run (models, encoders, tables) and its result row."""
+    run = train_models(typed, grid, family_names, seed=seed, k=k, parallelism=parallelism,
+                       prepared_path=prepared_path)
+    return run, evaluate_selected(run)
