@@ -95,3 +95,23 @@ def top_by_total(report: DataFrame, key: str, n: int) -> DataFrame:
 def preview(df: DataFrame, n: int, order_by: Sequence) -> DataFrame:
     """The first ``n`` rows in the stated order, as a top-k."""
     return df.orderBy(*order_by).limit(n)
+
+
+# Delay cause columns and the names of their totals.
+CAUSES = (
+    ("CarrierDelay", "carrier_minutes"),
+    ("WeatherDelay", "weather_minutes"),
+    ("NASDelay", "nas_minutes"),
+    ("SecurityDelay", "security_minutes"),
+    ("LateAircraftDelay", "late_aircraft_minutes"),
+)
+
+
+def delay_causes(df: DataFrame, by: str | Sequence[str] = "UniqueCarrier",
+                 label: str = LABEL, late_threshold: int = 15) -> DataFrame:
+    """Per group: flights arriving ``late_threshold`` or more minutes late and
+    the minutes attributed to each delay cause (null when none is given)."""
+    keys = [by] if isinstance(by, str) else list(by)
+    return df.groupBy(*keys).agg(
+        F.count_if(F.col(label) >= late_threshold).cast("bigint").alias("late_flights"),
+        *[F.sum(c).cast("bigint").alias(name) for c, name in CAUSES])

@@ -175,6 +175,11 @@ def delay_by_carrier_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.total_delay(typed(spark, tables_dir), ["UniqueCarrier", "Year", "Month"], with_count=True)
 
 
+def delay_minutes_by_cause(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late flights and delay minutes by cause, per carrier."""
+    return reports.delay_causes(typed(spark, tables_dir), "UniqueCarrier")
+
+
 def delay_report_grouping_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.delay_report_sets(typed(spark, tables_dir))
 
