@@ -3,7 +3,7 @@
 Origins and destinations are numbered separately by how often they occur,
 most frequent first, ties by code in ascending binary order. The counting is
 one distributed aggregation (partial counts per task, then one small row per
-airport); only the ordered list of distinct codes reaches the driver, which
+airport); only the ordered list of distinct codes reaches Spark's driver, which
 is bounded by the number of airports, not by the flights. The lists become a
 stock ``StringIndexerModel`` and ``OneHotEncoderModel`` pair, so the fitted
 encoder is a plain ``PipelineModel`` that can be saved and applied to any
@@ -82,7 +82,7 @@ class AirportEncoder:
 
 
 # Most distinct codes per role the encoder accepts. The code lists travel to
-# the driver and inside the fitted stages, and each code is a vector slot, so
+# Spark's driver and inside the fitted stages, and each code is a vector slot, so
 # the count is checked before anything is collected.
 MAX_CODES = 100_000
 

@@ -4,7 +4,7 @@ The training rows carry a precomputed fold column, so every grid point of
 every family is scored on the same folds. Per fold, all grid points are fitted
 on the rows outside the fold (several fits run at once, as ``CrossValidator``'s
 ``parallelism`` does) and all their predictions on the fold are scored in a
-single aggregation job. Only per-fit metrics reach the driver. Ranking, the
+single aggregation job. Only per-fit metrics reach Spark's driver. Ranking, the
 best point per family and the selected family are small DataFrame queries
 over those metrics. The winners are then refitted on all training rows.
 """
