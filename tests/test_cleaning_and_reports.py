@@ -177,3 +177,23 @@ def test_latest_versions_upsert_is_order_free_and_idempotent(spark):
     assert rows == {1: 12, 2: 5, 3: None}
     for other in (b, c):
         assert a.exceptAll(other).count() == 0 and other.exceptAll(a).count() == 0
+
+
+def test_typed_table_prunes_months_and_pushes_filters(spark, delivery, scratch):
+    from tarmac.operators import cleaning
+    from tarmac.plans.loading import read_typed_table
+    from tarmac.sources.deliveries import write_deliveries
+    from tarmac.plans.loading import load_typed_flights
+
+    source, table = f"{scratch}/incoming", f"{scratch}/typed"
+    raw = read_deliveries(spark, f"{scratch}/ontime_2008_01.csv")
+    write_deliveries(raw, source)
+    loaded = load_typed_flights(spark, source, table)
+    assert loaded.exceptAll(delivery).count() == 0 and delivery.exceptAll(loaded).count() == 0
+    query = reports.total_delay(read_typed_table(spark, table)
+                                .filter((F.col("Year") == 2008) & (F.col("Month") == 1))
+                                .transform(cleaning.exclude_diverted), "Origin")
+    plan = query._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(Year" in plan
+    assert "EqualTo(Diverted,0)" in plan
+    assert as_dict(query, "Origin") == {"AAA": 23, "BBB": 30, "CCC": 12, "DDD": None}
