@@ -75,6 +75,11 @@ def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_deliveries(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write raw records as CSV files with a header; every delivery lands whole in one file."""
-    (select_raw(df).repartition("source_file").sortWithinPartitions("source_file")
+    """Write raw records as CSV files with a header, in order of arrival.
+
+    Range partitioning on ``received_at`` gives balanced files that each hold
+    a consecutive stretch of arrivals; one very large delivery is spread over
+    several files instead of landing on one task.
+    """
+    (select_raw(df).repartitionByRange("received_at").sortWithinPartitions("received_at")
      .write.mode(mode).options(**_WRITE_OPTIONS).csv(path))
