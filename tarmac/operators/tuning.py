@@ -160,21 +160,20 @@ def cross_validate(train: DataFrame, families: list[Family], *, k: int = 5,
     fold_tasks = [(fam, point, pmap, train.filter(F.col(fold_col) != fold), fold)
                   for fold in range(k) for fam, point, pmap in ordered]
     outcomes = _fit_all([t[:4] for t in fold_tasks], parallelism)
+    # A grid point that fails in any fold is reported as failed and gets no rows.
+    failures = {(point.family, point.grid_index): reason
+                for point, model, reason in outcomes if model is None}
     fold_rows: list[tuple] = []
-    failures: dict[tuple[str, int], str] = {}
     kept: dict[tuple[str, int, int], Model] = {}
     for fold in range(k):
         held = train.filter(F.col(fold_col) == fold)
         fitted = []
-        for (_, point, _, _, f), (_, model, reason) in zip(fold_tasks, outcomes):
-            if f != fold:
+        for (_, point, _, _, f), (_, model, _) in zip(fold_tasks, outcomes):
+            if f != fold or (point.family, point.grid_index) in failures:
                 continue
-            if model is None:
-                failures[(point.family, point.grid_index)] = reason
-            else:
-                fitted.append((point, model))
-                if keep_fold_models:
-                    kept[(point.family, point.grid_index, fold)] = model
+            fitted.append((point, model))
+            if keep_fold_models:
+                kept[(point.family, point.grid_index, fold)] = model
         scores = {}
         if fitted:
             for r in r2_table(score_models(fitted, held, label), label,

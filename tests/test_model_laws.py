@@ -85,3 +85,24 @@ def test_cross_validation_tables_agree(spark, sf001):
     assert sel["mean_r2"] == max(r["mean_r2"] for r in best)
     total_rows = sum(r["fold_rows"] for r in folds.filter("family = 'linear' AND grid_index = 1").collect())
     assert total_rows == jobs.cross_validation_folds(spark, sf001).count()
+
+
+def test_departures_scoring(spark, sf001):
+    scored = jobs.score_departures(spark, sf001)
+    deps = jobs.departure_features(jobs.typed_departures(spark, sf001))
+    complete = deps.filter(" AND ".join(f"{c} IS NOT NULL" for c in
+                                        ["Year", "Month", "DayofMonth", "DayOfWeek", "CRSArrMinutes",
+                                         "CRSElapsedTime", "DepDelay", "Distance", "TaxiOut"]))
+    assert scored.count() == complete.count()
+    assert scored.select("departure_id").distinct().count() == scored.count()
+    assert scored.filter(F.isnan("prediction") | F.col("prediction").isNull()).count() == 0
+    encoded = jobs.encode_new_departures(spark, sf001)
+    unseen = encoded.filter(F.aggregate("OriginVec", F.lit(0.0), lambda a, x: a + x) == 0)
+    n_o = len(encoded.first()["OriginVec"])
+    assert unseen.filter(F.col("OriginIndex") != n_o).count() == 0
+    # Departures with the same inputs get the same prediction.
+    keys = ["Year", "Month", "DayofMonth", "DayOfWeek", "CRSArrMinutes", "CRSElapsedTime",
+            "DepDelay", "Distance", "TaxiOut", "Origin", "Dest"]
+    same = complete.join(scored, "departure_id").groupBy(*keys).agg(
+        F.countDistinct("prediction").alias("n"))
+    assert same.filter("n > 1").count() == 0

@@ -104,3 +104,16 @@ def test_selection_prefers_higher_mean_and_earlier_family_on_ties(spark, flights
     assert result.selection().first()["family"] in ("linear", "generalized_linear")
     assert set(result.refits) == {"linear", "generalized_linear"}
     rows.unpersist()
+
+
+def test_failed_fits_are_reported_without_rows(spark, flights):
+    rows = VectorAssembler(inputCols=["DepDelay"], outputCol="features").transform(
+        with_fold(flights, 5, 42, KEY)).cache()
+    points = [GridPoint("linear", 1, 1, (("regParam", 0.1), ("elasticNetParam", 0.0)), 10, True),
+              GridPoint("linear", 1, 2, (("regParam", -1.0), ("elasticNetParam", 0.0)), 10, True)]
+    result = cross_validate(rows, families(points, ["linear"]), k=5)
+    assert {(f.family, f.grid_index) for f in result.failures} == {("linear", 2)}
+    assert result.folds.filter("grid_index = 2").count() == 0
+    assert result.folds.filter("grid_index = 1").count() == 5
+    assert result.selection().first()["grid_index"] == 1
+    rows.unpersist()
