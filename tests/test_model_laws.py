@@ -106,3 +106,20 @@ def test_departures_scoring(spark, sf001):
     same = complete.join(scored, "departure_id").groupBy(*keys).agg(
         F.countDistinct("prediction").alias("n"))
     assert same.filter("n > 1").count() == 0
+
+
+def test_all_families_tuned_with_one_winner(spark, data_root):
+    small = str(data_root / "sf0.001")
+    table = jobs.tune_all_families(spark, small).collect()
+    assert len(table) == 20
+    winners = [r for r in table if r["selected"]]
+    assert len(winners) == 1
+    finite = [r["mean_r2"] for r in table if r["mean_r2"] is not None and r["mean_r2"] == r["mean_r2"]]
+    assert winners[0]["mean_r2"] == max(finite)
+    families = {r["family"] for r in table}
+    test_r2 = jobs.test_r2_by_family_job(spark, small).collect()
+    assert {r["family"] for r in test_r2} == families
+    best = {r["family"]: r["grid_index"] for r in
+            jobs.training_run(spark, small, sorted(families)).tuning.best_params().collect()}
+    for r in test_r2:
+        assert r["grid_index"] == best[r["family"]] and r["test_rows"] > 0 and r["test_r2"] <= 1
