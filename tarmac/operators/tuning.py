@@ -216,10 +216,18 @@ def refit_best(result: TuningResult, train: DataFrame, parallelism: int = 4) ->
 
 def test_r2_by_family(result: TuningResult, test: DataFrame,
                       label: str = "ArrDelay") -> DataFrame:
-    """R² of each family's refitted best model on ``test``, in one job."""
+    """R² of each family's refitted best model on ``test``, in one job.
+
+    Every refitted family gets a row: with no test rows, 0 rows and a null R².
+    """
+    schema = "family string, grid_index int, test_rows bigint, test_r2 double"
     fitted = [(result.best_points[f], m) for f, m in result.refits.items()]
     if not fitted:
-        return result.spark.createDataFrame([], "family string, grid_index int, test_rows bigint, test_r2 double")
+        return result.spark.createDataFrame([], schema)
     scored = r2_table(score_models(fitted, test, label), label, by=["family", "grid_index"])
-    return scored.select("family", "grid_index", F.col("n_rows").alias("test_rows"),
-                         F.col("r2").alias("test_r2"))
+    keys = result.spark.createDataFrame([(p.family, p.grid_index) for p, _ in fitted],
+                                        "family string, grid_index int")
+    return (keys.join(scored, ["family", "grid_index"], "left")
+            .select("family", "grid_index",
+                    F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("test_rows"),
+                    F.col("r2").alias("test_r2")))

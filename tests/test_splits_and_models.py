@@ -117,3 +117,16 @@ def test_failed_fits_are_reported_without_rows(spark, flights):
     assert result.folds.filter("grid_index = 1").count() == 5
     assert result.selection().first()["grid_index"] == 1
     rows.unpersist()
+
+
+def test_test_r2_with_no_test_rows(spark, flights):
+    from tarmac.operators.tuning import test_r2_by_family
+    rows = VectorAssembler(inputCols=["DepDelay"], outputCol="features").transform(
+        with_fold(flights, 5, 42, KEY)).cache()
+    points = [GridPoint("linear", 1, 1, (("regParam", 0.1), ("elasticNetParam", 0.0)), 10, True)]
+    result = cross_validate(rows, families(points, ["linear"]), k=5)
+    full = test_r2_by_family(result, rows).first()
+    assert full["test_rows"] == rows.count() and full["test_r2"] > 0.5
+    empty = test_r2_by_family(result, rows.limit(0)).collect()
+    assert [(r["family"], r["test_rows"], r["test_r2"]) for r in empty] == [("linear", 0, None)]
+    rows.unpersist()
