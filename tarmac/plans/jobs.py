@@ -63,28 +63,34 @@ PARALLELISM = 4
 # ---------------------------------------------------------------- inputs
 
 def raw_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed delivery records, every feed field as text."""
     return read_raw_table(spark, f"{tables_dir}/ontime_rows.parquet")
 
 
 def typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed delivery records with every feed field typed."""
     return typed_flights(raw_flights(spark, tables_dir))
 
 
 def grid_points(spark: SparkSession, tables_dir: str) -> list[GridPoint]:
+    """The grid points of the regression families."""
     return read_grid(spark.read.parquet(f"{tables_dir}/model_grid.parquet"))
 
 
 def typed_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departure reports with their feed fields typed."""
     return cast_schema(spark.read.parquet(f"{tables_dir}/departures.parquet"))
 
 
 # ------------------------------------------------------- typing and cleaning
 
 def cast_schema_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered row typed: 24 lenient ints, five codes as given."""
     return typed(spark, tables_dir)
 
 
 def cast_failure_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per number field, rows with text present and rows whose text failed to type."""
     return quality.cast_failures(raw_flights(spark, tables_dir))
 
 
@@ -94,40 +100,48 @@ _NULL_TARGET_COLUMNS = ("flight_id", "source_file", "Year", "Month", "DayofMonth
 
 
 def null_target_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows with no arrival delay label, before any other filter, for inspection."""
     return cleaning.null_target_rows(typed(spark, tables_dir)).select(*_NULL_TARGET_COLUMNS)
 
 
 def null_target_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first twenty unlabelled rows by flight id and delivery file."""
     rows = null_target_rows(spark, tables_dir)
     return reports.preview(rows, 20, [F.col("flight_id").asc(), F.col("source_file").asc()])
 
 
 def null_target_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unlabelled rows and all rows, with a warning when labels are missing."""
     n, total = null_label_count(typed(spark, tables_dir))
     return spark.createDataFrame([(n, total)], "null_labels bigint, total_rows bigint")
 
 
 def drop_null_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that carry an arrival delay label."""
     return cleaning.drop_null_target(typed(spark, tables_dir)).select(
         "flight_id", "Year", "Month", "DayofMonth", "UniqueCarrier", "Origin", "Dest",
         "Cancelled", "Diverted", "ArrDelay", "DepDelay")
 
 
 def drop_leakage_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows without the nine columns known only after landing."""
     return cleaning.drop_leakage_columns(typed(spark, tables_dir))
 
 
 def exclude_diverted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights flagged not diverted; a missing flag removes the row."""
     return cleaning.exclude_diverted(typed(spark, tables_dir)).select(
         "flight_id", "UniqueCarrier", "Origin", "Dest", "Cancelled", "Diverted", "ArrDelay")
 
 
 def exclude_cancelled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights flagged not cancelled, without the cancellation columns."""
     return cleaning.exclude_cancelled(typed(spark, tables_dir)).select(
         "flight_id", "UniqueCarrier", "Origin", "Dest", "Diverted", "ArrDelay", "DepDelay")
 
 
 def drop_unused_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned rows without the identifying and schedule columns."""
     df = (typed(spark, tables_dir).transform(cleaning.drop_leakage_columns)
           .transform(cleaning.exclude_diverted).transform(cleaning.exclude_cancelled)
           .transform(cleaning.drop_unused_columns))
@@ -136,10 +150,12 @@ def drop_unused_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distance_km_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flight distance in kilometres."""
     return typed(spark, tables_dir).select("flight_id", distance_km("Distance").alias("Distance"))
 
 
 def arrival_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scheduled arrival as minutes since midnight."""
     return typed(spark, tables_dir).select(
         "flight_id", clock_minutes("CRSArrTime").alias("CRSArrMinutes"))
 
@@ -147,26 +163,32 @@ def arrival_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def delay_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total arrival delay per carrier code."""
     return reports.total_delay(typed(spark, tables_dir), "UniqueCarrier")
 
 
 def delay_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total arrival delay per origin airport code."""
     return reports.total_delay(typed(spark, tables_dir), "Origin")
 
 
 def delay_by_dest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total arrival delay per destination airport code."""
     return reports.total_delay(typed(spark, tables_dir), "Dest")
 
 
 def delay_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total arrival delay per day of the week."""
     return reports.total_delay(typed(spark, tables_dir), "DayOfWeek")
 
 
 def delay_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights and total arrival delay per origin and destination pair."""
     return reports.total_delay(typed(spark, tables_dir), ["Origin", "Dest"], with_count=True)
 
 
 def delay_by_year_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights and total arrival delay per flight month."""
     return reports.total_delay(typed(spark, tables_dir), ["Year", "Month"], with_count=True)
 
 
@@ -181,22 +203,27 @@ def delay_minutes_by_cause(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delay_report_grouping_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four delay reports from one scan, one key column set per row."""
     return reports.delay_report_sets(typed(spark, tables_dir))
 
 
 def explore_delay_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four delay reports from one scan as (dimension, value, total)."""
     return reports.explore(typed(spark, tables_dir))
 
 
 def preview_carrier_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twelve carriers with the largest total arrival delay, ranked."""
     return reports.top_by_total(delay_by_carrier(spark, tables_dir), "UniqueCarrier", 12)
 
 
 def late_delivered_rows_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery file, rows and rows for a month before the file's month."""
     return quality.late_rows_by_file(typed(spark, tables_dir))
 
 
 def latest_flight_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per flight, the latest delivery winning; written once."""
     cols = ["flight_id", "source_file", "received_at", "Year", "Month", "DayofMonth",
             "UniqueCarrier", "Origin", "Dest", "Cancelled", "Diverted", "ArrDelay", "DepDelay"]
     # Prune first: the reduction carries whole rows, so narrow rows shuffle less.
@@ -205,6 +232,7 @@ def latest_flight_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def data_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows lost or damaged at each cleaning stage, with a warning on missing labels."""
     checks = quality.quality_checks(typed(spark, tables_dir)).collect()
     quality.warn_on_missing_labels(checks)
     return spark.createDataFrame([(r["check"], r["n"]) for r in checks], "check string, n bigint")
@@ -217,10 +245,12 @@ def _kept(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def index_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airport codes numbered by how often they occur among completed flights."""
     return category_counts(_kept(spark, tables_dir)).select("role", "code", "flights", "category_index")
 
 
 def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airport indexes and their indicator vectors of n - 1 slots."""
     kept = _kept(spark, tables_dir)
     encoder = encoder_from_counts(category_counts(kept))
     return vectors_as_arrays(encoder.transform(kept).select(
@@ -228,6 +258,7 @@ def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed flights with the four airport encoding columns."""
     kept = _kept(spark, tables_dir)
     encoder = encoder_from_counts(category_counts(kept))
     return vectors_as_arrays(encoder.transform(kept).select(
@@ -235,6 +266,7 @@ def encode_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_new_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departures encoded with airport encoders fitted on completed flights."""
     encoder = encoder_from_counts(category_counts(_kept(spark, tables_dir)), unseen="keep")
     deps = spark.read.parquet(f"{tables_dir}/departures.parquet")
     return vectors_as_arrays(encoder.transform(deps).select(
@@ -285,10 +317,12 @@ def training_run(spark: SparkSession, tables_dir: str, family_names: list[str] |
 
 
 def prepare_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prepared training table, vectors as arrays."""
     return vectors_as_arrays(prepared_rows(spark, tables_dir).prepared.table)
 
 
 def preview_prepared_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first fifteen prepared rows in full-row order."""
     table = prepare_training_table(spark, tables_dir)
     order = [F.col("flight_id").asc()] + [F.col(c).asc_nulls_first()
                                           for c in PREPARED_COLUMNS if c != "flight_id"]
@@ -296,12 +330,14 @@ def preview_prepared_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reports_on_prepared_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay and flights by origin, destination and weekday over prepared rows."""
     table = prepared_rows(spark, tables_dir).prepared.table
     dims = [d for d in reports.DIMENSIONS if d[0] != "carrier"]
     return reports.explore(table, dims, with_count=True)
 
 
 def export_prepared_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prepared table written as CSV with a header, read back as text."""
     table = prepared_rows(spark, tables_dir).prepared.table
     path = fresh_path(spark, "prepared_csv")
     write_prepared_csv(table, path)
@@ -309,32 +345,38 @@ def export_prepared_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def missing_feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepared rows left out of training, with the names of their missing inputs."""
     table = prepared_rows(spark, tables_dir).prepared.table
     return (table.filter(~has_all_inputs(FEATURE_INPUTS))
             .select("flight_id", missing_inputs(FEATURE_INPUTS).alias("missing")))
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The assembled model inputs of each trainable row."""
     rows = prepared_rows(spark, tables_dir).rows
     return rows.select("flight_id", "ArrDelay", vector_to_array("features").alias("features"))
 
 
 def assemble_all_columns_variant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every prepared column but label and names assembled as inputs."""
     table = prepared_rows(spark, tables_dir).prepared.table
     rows = assemble(table, ALL_COLUMN_INPUTS)
     return rows.select("flight_id", "ArrDelay", vector_to_array("features").alias("features"))
 
 
 def feature_vector_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The name of every slot of the feature vector."""
     encoder = prepared_rows(spark, tables_dir).prepared.encoder
     return spark.createDataFrame(feature_layout(encoder), "slot int, feature string")
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seeded side of every trainable row."""
     return prepared_rows(spark, tables_dir).rows.select("flight_id", "side")
 
 
 def cross_validation_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seeded fold of every training row."""
     rows = prepared_rows(spark, tables_dir).rows
     return rows.filter(F.col("side") == "train").select("flight_id", "fold")
 
@@ -366,11 +408,13 @@ def _coefficients(spark: SparkSession, fitted) -> DataFrame:
 
 
 def linear_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intercept and coefficients of every linear grid point, fitted on training rows."""
     _, fitted = _fit_grid(spark, tables_dir, "linear")
     return _coefficients(spark, fitted)
 
 
 def generalized_linear_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intercept and coefficients of every gaussian GLM grid point."""
     _, fitted = _fit_grid(spark, tables_dir, "generalized_linear")
     return _coefficients(spark, fitted)
 
@@ -382,52 +426,58 @@ def _test_predictions(spark: SparkSession, tables_dir: str, family: str) -> Data
 
 
 def random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test-row predictions of every random forest grid point."""
     return _test_predictions(spark, tables_dir, "random_forest")
 
 
 def decision_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test-row predictions of every decision tree grid point."""
     return _test_predictions(spark, tables_dir, "decision_tree")
 
 
 def gradient_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test-row predictions of every boosted trees grid point."""
     return _test_predictions(spark, tables_dir, "gradient_boosted_trees")
 
 
 # ------------------------------------------------------------- tuning
 
 def cross_validate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fold rows and R² of every (family, grid point, fold) of the default families."""
     return training_run(spark, tables_dir).tuning.folds
 
 
 def grid_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean cross-validated R² of every grid point."""
     return training_run(spark, tables_dir).tuning.grid_metrics()
 
 
 def best_params(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each family's best grid point."""
     return training_run(spark, tables_dir).tuning.best_params()
 
 
 def select_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The family whose best grid point ranks first."""
     return training_run(spark, tables_dir).tuning.selection()
 
 
 def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The selected model's predicted delay for every test row."""
     run = training_run(spark, tables_dir)
     return run.tuning.selected_model().transform(run.test).select("flight_id", "ArrDelay", "prediction")
 
 
 def test_r2_by_family_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test R² of each family's refitted best model, for reporting only."""
     points = grid_points(spark, tables_dir)
     names = sorted({p.family for p in points}, key=lambda n: min(p.family_order for p in points if p.family == n))
     run = training_run(spark, tables_dir, names)
     return test_r2_by_family(run.tuning, run.test)
 
 
-def _named_slots(run: TrainingRun) -> DataFrame:
-    return run.tuning.spark.createDataFrame(run.layout(), "slot int, feature string")
-
-
 def linear_model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The selected linear model's coefficients by slot name."""
     run = training_run(spark, tables_dir)
     model = run.tuning.refits["linear"]
     rows = [(-1, "intercept", float(model.intercept))]
@@ -437,6 +487,7 @@ def linear_model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forest_feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split importance of every slot in the selected random forest."""
     run = training_run(spark, tables_dir)
     model = run.tuning.refits["random_forest"]
     imp = model.featureImportances.toArray()
@@ -445,6 +496,7 @@ def forest_feature_importances(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def train_and_evaluate_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole job: reports, preparation, tuning, selection and test R²."""
     t = typed(spark, tables_dir)
     dims = reports.explore(t).collect()          # the four delay reports
     log.info("delay reports: %d rows", len(dims))
@@ -458,6 +510,7 @@ def train_and_evaluate_delay_model(spark: SparkSession, tables_dir: str) -> Data
 
 
 def tune_all_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every grid point of all five families with the overall winner marked."""
     points = grid_points(spark, tables_dir)
     names = sorted({p.family for p in points}, key=lambda n: min(p.family_order for p in points if p.family == n))
     run = training_run(spark, tables_dir, names)
@@ -477,6 +530,7 @@ def departure_features(departures: DataFrame) -> DataFrame:
 
 
 def score_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted arrival delay of new departures; the scored table is written."""
     run = training_run(spark, tables_dir, unseen="keep")
     model = run.scoring_model()
     deps = departure_features(typed_departures(spark, tables_dir))
