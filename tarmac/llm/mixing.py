@@ -110,7 +110,7 @@ def _cutoffs(rows: DataFrame, classes: DataFrame) -> DataFrame:
     Documents are counted by ranges of their draw; only the range in which the
     cut falls is sorted.
     """
-    split = rows.withColumn("range", F.shiftrightunsigned("draw", 52))
+    split = rows.withColumn("range", F.shiftright("draw", 51))
     counts = split.groupBy("key", "size", "range").agg(F.count("*").alias("n"))
     upto = F.sum("n").over(Window.partitionBy("key", "size").orderBy("range"))
     cut = (counts.withColumn("upto", upto).join(classes.where("extra > 0").select("key", "size", "extra"), ["key", "size"])
@@ -123,7 +123,7 @@ def _cutoffs(rows: DataFrame, classes: DataFrame) -> DataFrame:
 def _keyed(docs: DataFrame) -> tuple[Column, Column, Column]:
     """(key of the source, number of words, draw) of a document; null is a source of its own."""
     key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
-    return key.alias("key"), word_count().alias("size"), F.xxhash64(F.lit("mix"), "doc_id", "text").alias("draw")
+    return key.alias("key"), word_count().alias("size"), F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "doc_id", "text"), 1).alias("draw")
 
 
 def mix_plan(rows: DataFrame) -> DataFrame:
