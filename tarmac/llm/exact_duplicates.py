@@ -9,16 +9,21 @@ only; their texts are compared byte by byte before a document is dropped.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.sources.storage import fresh_path, write_table
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE = "spark.sql.streaming.stateStore."
+#: Keep the state on disk; without room set aside in advance, which is 4 MB a partition however little it holds.
+STATE_SETTINGS = {
+    f"{_STATE}providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE}rocksdb.allowFAllocate": "false",
+}
 _PARTS = 256  # parts in which a text's copies are compared
 
 
@@ -38,6 +43,22 @@ def _rank() -> Column:
                     F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
 
 
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """The session with other settings for a while."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def follow_texts(arrivals: DataFrame, checkpoint: str, index: str, digest: Callable[[Column], Column] = sha256) -> None:
     """Enter every file of the stream ``arrivals`` (doc_id, text) that is new since the last call.
 
@@ -51,16 +72,9 @@ def follow_texts(arrivals: DataFrame, checkpoint: str, index: str, digest: Calla
     def save(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{index}/batch={batch}")
 
-    before = spark.conf.get(_PROVIDER, None)
-    spark.conf.set(_PROVIDER, _ON_DISK)
-    try:
+    with _settings(spark, STATE_SETTINGS):  # a query keeps the settings it started with
         query = (entries.writeStream.outputMode("update").trigger(availableNow=True)
                  .option("checkpointLocation", checkpoint).foreachBatch(save).start())
-    finally:
-        if before is None:
-            spark.conf.unset(_PROVIDER)
-        else:
-            spark.conf.set(_PROVIDER, before)
     query.awaitTermination()
 
 
