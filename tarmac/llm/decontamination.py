@@ -149,7 +149,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, edit_share: float = EDI
             rows = ([dict(zip(names, m)) for m in shared.value.find(t.as_py() or "")] for t in texts)
             return pa.array(rows, pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32()), ("passage", pa.string())])))
 
-        return find("text")
+        return find.asNondeterministic()("text")  # or Spark would search every text again to drop empty results
 
     return F.concat(F.array().cast(MATCHES), *[search(block) for block in _blocks(items, block_chars)])
 

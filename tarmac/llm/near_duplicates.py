@@ -6,7 +6,8 @@ every such pair: its keys are twenty triples of positions, chosen so that any
 four positions hold one of them whole. The bytes that a candidate pair shares
 are tallied, pairs below four are dropped, and the rest are verified by their
 bit distance. Equal fingerprints are joined before, so a large group of copies
-is one entry of the index.
+is one entry of the index; a large group of near copies is joined through a few
+of its members, not pair by pair.
 """
 
 from __future__ import annotations
@@ -48,32 +49,66 @@ def _mask(positions: tuple[int, ...]) -> int:
 TRIPLES = _position_triples()
 
 
-def linked_fingerprints(fingerprints: DataFrame) -> DataFrame:
-    """All pairs (a, b), a < b, of different values of ``simhash`` at most four bits apart, each once."""
+def _differing() -> Column:
+    return F.col("a").bitwiseXOR(F.col("b"))
+
+
+def _near() -> Column:
+    """Whether ``a`` and ``b`` share enough bytes and differ in few enough bits."""
+    shared = sum(((_differing().bitwiseAND(F.lit(_mask((p,)))) == 0).cast("int") for p in range(8)), F.lit(0))
+    return (shared >= SHARED_BYTES) & (F.bit_count(_differing()) <= MAX_BITS)
+
+
+def _index(fingerprints: DataFrame) -> DataFrame:
+    """(key, bytes, simhash, …): every fingerprint under each of the twenty triples."""
     entries = F.explode(F.array(*[
         F.struct(F.lit(k).alias("key"), F.col("simhash").bitwiseAND(F.lit(_mask(t))).alias("bytes"))
         for k, t in enumerate(TRIPLES)
     ]))
-    index = fingerprints.select("simhash", entries.alias("e")).select("e.key", "e.bytes", "simhash")
-    one, two = index.withColumnRenamed("simhash", "a"), index.withColumnRenamed("simhash", "b")
-    differing = F.col("a").bitwiseXOR(F.col("b"))
+    return fingerprints.select("*", entries.alias("e")).select("e.*", *fingerprints.columns)
+
+
+def _links_to_centres(fingerprints: DataFrame) -> DataFrame:
+    """Pairs (a, b) at most four bits apart in which ``b`` is the one fingerprint drawn for an index entry.
+
+    There is one pair at most for each fingerprint and triple, however large the group.
+    """
+    index = _index(fingerprints).withColumnRenamed("simhash", "a")
+    centres = index.groupBy("key", "bytes").agg(F.min_by("a", F.xxhash64("a")).alias("b"), F.count("*").alias("n")).where("n > 1")
+    return index.join(centres, ["key", "bytes"]).where((F.col("a") != F.col("b")) & _near()).select("a", "b").distinct()
+
 
-    def same(positions: tuple[int, ...]) -> Column:
-        return differing.bitwiseAND(F.lit(_mask(positions))) == 0
+def _links_between_groups(grouped: DataFrame) -> DataFrame:
+    """Pairs (a, b) of groups with fingerprints at most four bits apart, from (simhash, root).
+
+    Only index entries that hold more than one group are joined with themselves.
+    """
+    index = _index(grouped).withColumnsRenamed({"simhash": "a", "root": "a_root"})
+    several = index.groupBy("key", "bytes").agg((F.min("a_root") < F.max("a_root")).alias("several")).where("several").drop("several")
+    index = write_table(index.join(several, ["key", "bytes"], "left_semi"), fresh_path(grouped.sparkSession, "index"))
+    others = index.withColumnsRenamed({"a": "b", "a_root": "b_root"})
+    pairs = index.join(others, ["key", "bytes"]).where((F.col("a_root") < F.col("b_root")) & _near())
+    return pairs.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")).distinct()
 
-    shared = sum((same((p,)).cast("int") for p in range(8)), F.lit(0))
-    first_key = F.coalesce(*[F.when(same(t), F.lit(k)) for k, t in enumerate(TRIPLES)])
-    found = ((one.key == two.key) & (one.bytes == two.bytes) & (F.col("a") < F.col("b"))
-             & (F.bit_count(differing) <= MAX_BITS) & (shared >= SHARED_BYTES) & (first_key == one.key))
-    return one.join(two, found).select("a", "b")
+
+def fingerprint_groups(fingerprints: DataFrame) -> DataFrame:
+    """(simhash, component) for a table of different fingerprints: the smallest one linked, directly or through others.
+
+    Large groups are first joined through one fingerprint for each index entry.
+    That leaves few links to look for: those between different groups.
+    """
+    spark = fingerprints.sparkSession
+    near = connected_components(_links_to_centres(fingerprints)).withColumnRenamed("node", "simhash")
+    grouped = fingerprints.join(near, "simhash", "left").withColumn("root", F.coalesce("root", "simhash"))
+    grouped = write_table(grouped, fresh_path(spark, "fingerprint_groups"))
+    roots = connected_components(_links_between_groups(grouped)).toDF("root", "component")
+    return grouped.join(roots, "root", "left").select("simhash", F.coalesce("component", "root").alias("component"))
 
 
 def _with_component(rows: DataFrame) -> DataFrame:
     """``rows`` with ``component``: the smallest fingerprint linked to theirs, directly or through others."""
     distinct = write_table(rows.select("simhash").distinct(), fresh_path(rows.sparkSession, "fingerprints"))
-    roots = connected_components(linked_fingerprints(distinct))
-    linked = rows.join(roots.withColumnRenamed("node", "simhash"), "simhash", "left")
-    return linked.withColumn("component", F.coalesce("root", "simhash")).drop("root")
+    return rows.join(fingerprint_groups(distinct), "simhash")
 
 
 def near_duplicate_groups(docs: DataFrame, length: int = 4) -> DataFrame:
