@@ -3,7 +3,7 @@
 Documents are linked if they have the same link key, such as equal texts. Each
 linked document starts in a shard drawn by hash. In every round a join tells it
 which shard holds most of the documents linked to it, and it moves there if the
-shard has room: at most an even share of all rows. Once few moves are left,
+shard has room: at most an even share of all rows. Once no moves are left,
 every shard gets its exact number of rows. What one has too many goes to those
 that have too few, documents without links first, so few links are cut.
 """
@@ -39,7 +39,7 @@ def _propagated(linked: DataFrame, shards: int, room: int, rounds: int) -> DataF
         free = [max(0, room - held.get(s, 0)) for s in range(shards)]
         # Ties go to a shard drawn for each link, so that all members agree and shards fill evenly.
         rank = F.struct("votes", _draw(F.lit(turn), "link", "shard").alias("tie"), F.col("shard").alias("to"))
-        open_shard = _at(free, F.col("shard")) > room // 1000
+        open_shard = _at(free, F.col("shard")) > room // 20
         moves = (votes.withColumn("rank", rank).withColumn("best", F.max(F.when(open_shard, rank)).over(group))
                  .where(F.col("best") > F.col("rank")).select("link", "shard", "votes", "best.to"))
         moves = write_table(moves, fresh_path(spark, "moves"))
