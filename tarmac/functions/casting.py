@@ -34,7 +34,7 @@ INT_COLUMNS = tuple(c for c in FEED_COLUMNS if c not in TEXT_COLUMNS)
 RECORD_COLUMNS = ("flight_id", "source_file", "received_at")
 
 # Optional spaces, optional sign, digits, an optional truncated decimal part.
-_NUMBER = r"^ *([+-]?[0-9]+)(?:\.[0-9]*)? *$"
+_NUMBER = r"^ *([+-]?[0-9]+)(?:\.[0-9]*)? *\z"
 
 
 def lenient_int(col: Column | str) -> Column:

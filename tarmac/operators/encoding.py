@@ -81,20 +81,8 @@ class AirportEncoder:
         self.model.write().overwrite().save(path)
 
 
-# Most distinct codes per role the encoder accepts. The code lists travel to
-# Spark's driver and inside the fitted stages, and each code is a vector slot, so
-# the count is checked before anything is collected.
-MAX_CODES = 100_000
-
-
-def encoder_from_counts(counts: DataFrame, unseen: str = "error",
-                        max_codes: int = MAX_CODES) -> AirportEncoder:
-    """Build the encoder from a ``category_counts`` table."""
-    sizes = {r["role"]: r["n"] for r in counts.groupBy("role").agg(F.count(F.lit(1)).alias("n")).collect()}
-    too_many = {role: n for role, n in sizes.items() if n > max_codes}
-    if too_many:
-        raise ValueError(f"too many distinct airport codes to one-hot encode: {too_many} "
-                         f"(limit {max_codes} per role); clean the codes first")
+def encoder_from_counts(counts: DataFrame, unseen: str = "error") -> AirportEncoder:
+    """Build the encoder from a ``category_counts`` table, whatever its size."""
     rows = (counts.select("role", "code", "category_index")
             .orderBy("role", "category_index").collect())
     labels = {role: [] for role, _, _, _ in ROLES}

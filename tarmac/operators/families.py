@@ -58,7 +58,10 @@ class Family:
     def param_maps(self) -> list[dict[Param, float | int]]:
         maps = []
         for p in self.points:
-            maps.append({self.estimator.getParam(n): v for n, v in p.values})
+            own = {self.estimator.getParam(n): v for n, v in p.values}
+            if p.max_iter is not None and self.estimator.hasParam("maxIter"):
+                own[self.estimator.getParam("maxIter")] = p.max_iter
+            maps.append(own)
         return maps
 
 
@@ -98,7 +101,9 @@ def make_estimator(name: str, max_iter: int | None, label: str = "ArrDelay",
     if name == "decision_tree":
         return DecisionTreeRegressor(seed=seed, **trees)
     if name == "gradient_boosted_trees":
-        return GBTRegressor(maxIter=max_iter or 10, seed=seed, **trees)
+        # Later trees are fitted to twice the residual (the gradient of the squared
+        # error), so half of 0.1 gives each a tenth of the residual's fit.
+        return GBTRegressor(maxIter=max_iter or 10, stepSize=0.05, seed=seed, **trees)
     raise ValueError(f"unknown regression family {name!r}")
 
 

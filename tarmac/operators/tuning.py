@@ -108,16 +108,27 @@ def points_frame(spark: SparkSession, families: list[Family]) -> DataFrame:
     return spark.createDataFrame(rows, POINT_SCHEMA)
 
 
+def refused(err: Exception) -> bool:
+    """Whether a solver turned the rows down for having too many feature slots."""
+    return "only supports number of features" in str(err)
+
+
 def _fit_all(tasks, parallelism: int):
-    """Fit (family, point, param map, data) tasks; a failed fit is kept as a reason."""
+    """Fit (family, point, param map, data) tasks.
+
+    A solver's refusal is kept as a reason; any other error ends the job, so a lost
+    executor or a lack of memory can never change which model wins.
+    """
 
     def fit(task):
         fam, point, pmap, data = task
         try:
             return point, fam.estimator.fit(data, pmap), None
-        except Exception as err:  # a refused fit is reported, not fatal
-            reason = str(err).strip().splitlines()[0] if str(err).strip() else type(err).__name__
-            log.warning("fit of %s grid point %d failed: %s", point.family, point.grid_index, reason)
+        except Exception as err:
+            if not refused(err):
+                raise
+            reason = str(err).strip().splitlines()[0]
+            log.warning("fit of %s grid point %d refused: %s", point.family, point.grid_index, reason)
             return point, None, reason
 
     if parallelism <= 1 or len(tasks) <= 1:
@@ -160,7 +171,7 @@ def cross_validate(train: DataFrame, families: list[Family], *, k: int = 5,
     fold_tasks = [(fam, point, pmap, train.filter(F.col(fold_col) != fold), fold)
                   for fold in range(k) for fam, point, pmap in ordered]
     outcomes = _fit_all([t[:4] for t in fold_tasks], parallelism)
-    # A grid point that fails in any fold is reported as failed and gets no rows.
+    # A grid point refused in any fold keeps its rows, with a null R².
     failures = {(point.family, point.grid_index): reason
                 for point, model, reason in outcomes if model is None}
     fold_rows: list[tuple] = []
@@ -182,8 +193,6 @@ def cross_validate(train: DataFrame, families: list[Family], *, k: int = 5,
         held_rows = None
         for _, point, _ in tasks:
             key = (point.family, point.grid_index)
-            if key in failures:
-                continue
             if key not in scores and held_rows is None:
                 held_rows = held.count()
             n, r2 = scores.get(key, (held_rows, None))
@@ -199,8 +208,7 @@ def cross_validate(train: DataFrame, families: list[Family], *, k: int = 5,
 
 def refit_best(result: TuningResult, train: DataFrame, parallelism: int = 4) -> None:
     """Refit each family's best grid point on all of ``train``."""
-    best = {r["family"]: r["grid_index"] for r in result.best_params().collect()
-            if r["mean_r2"] is not None}
+    best = {r["family"]: r["grid_index"] for r in result.best_params().collect()}
     tasks = []
     for fam in result.families:
         if fam.name not in best:

@@ -37,7 +37,7 @@ from tarmac.operators.assembly import (
 from tarmac.operators.encoding import category_counts, encoder_from_counts, vectors_as_arrays
 from tarmac.operators.families import GridPoint, families, read_grid
 from tarmac.operators.splits import DEFAULT_SEED
-from tarmac.operators.tuning import cross_validate, score_models, test_r2_by_family
+from tarmac.operators.tuning import cross_validate, refused, score_models, test_r2_by_family
 from tarmac.operators.versions import upsert_latest
 from tarmac.plans import quality
 from tarmac.plans.preparation import (
@@ -51,7 +51,7 @@ from tarmac.plans.preparation import (
 from tarmac.plans.training import TrainingRun, evaluate_selected, training_rows
 from tarmac.sources.csv_export import read_prepared_csv, write_prepared_csv
 from tarmac.sources.deliveries import read_raw_table
-from tarmac.sources.storage import ensure_checkpoint_dir, fresh_path, write_table
+from tarmac.sources.storage import ensure_checkpoint_dir, fresh_path, table_state, write_table
 
 log = logging.getLogger(__name__)
 
@@ -280,8 +280,8 @@ class _Rows:
 
 
 _LOCK = threading.Lock()
-_PREPARED: dict[tuple, _Rows] = {}
-_RUNS: dict[tuple, TrainingRun] = {}
+_PREPARED: dict[tuple, tuple[int, _Rows]] = {}  # with the state of the tables that a result came from
+_RUNS: dict[tuple, tuple[int, TrainingRun]] = {}
 
 
 def _key(spark: SparkSession, tables_dir: str, *rest) -> tuple:
@@ -289,31 +289,36 @@ def _key(spark: SparkSession, tables_dir: str, *rest) -> tuple:
 
 
 def prepared_rows(spark: SparkSession, tables_dir: str, unseen: str = "error") -> _Rows:
-    """The prepared table (written once) and its assembled, cached rows."""
+    """The prepared table and its assembled, cached rows, made anew when the flights have changed."""
     key = _key(spark, tables_dir, unseen, SEED, FOLDS)
+    state = table_state(spark, f"{tables_dir}/ontime_rows.parquet")
     with _LOCK:
-        if key not in _PREPARED:
+        known, old = _PREPARED.get(key, (None, None))
+        if known != state:
+            if old:
+                old.rows.unpersist()
             prep = prepare(typed(spark, tables_dir), unseen=unseen,
                            output=fresh_path(spark, "prepared"))
             rows = training_rows(prep.table, seed=SEED, k=FOLDS).persist(StorageLevel.MEMORY_AND_DISK)
-            _PREPARED[key] = _Rows(prep, rows)
-        return _PREPARED[key]
+            _PREPARED[key] = state, _Rows(prep, rows)
+        return _PREPARED[key][1]
 
 
 def training_run(spark: SparkSession, tables_dir: str, family_names: list[str] | None = None,
                  unseen: str = "error") -> TrainingRun:
-    """Tune ``family_names`` (default: the default-run families) once per input."""
+    """Tune ``family_names`` (default: the default-run families) once per state of the input."""
     points = grid_points(spark, tables_dir)
     fams = families(points, family_names, seed=SEED)
     names = tuple(f.name for f in fams)
     key = _key(spark, tables_dir, unseen, names)
+    state = table_state(spark, f"{tables_dir}/ontime_rows.parquet", f"{tables_dir}/model_grid.parquet")
     base = prepared_rows(spark, tables_dir, unseen)
     with _LOCK:
-        if key not in _RUNS:
+        if _RUNS.get(key, (None,))[0] != state:
             train = base.rows.filter(F.col("side") == "train")
             tuning = cross_validate(train, fams, k=FOLDS, parallelism=PARALLELISM)
-            _RUNS[key] = TrainingRun(base.prepared, base.rows, tuning, SEED)
-        return _RUNS[key]
+            _RUNS[key] = state, TrainingRun(base.prepared, base.rows, tuning, SEED)
+        return _RUNS[key][1]
 
 
 def prepare_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -393,9 +398,10 @@ def _fit_grid(spark: SparkSession, tables_dir: str, family: str):
     for point, pmap in zip(fam.points, fam.param_maps()):
         try:
             fitted.append((point, fam.estimator.fit(train, pmap)))
-        except Exception as err:  # reported, e.g. a solver refusing too many slots
-            log.warning("%s grid point %d not fitted: %s", family, point.grid_index,
-                        str(err).strip().splitlines()[0] if str(err).strip() else err)
+        except Exception as err:
+            if not refused(err):
+                raise
+            log.warning("%s grid point %d refused: %s", family, point.grid_index, str(err).strip().splitlines()[0])
     return base, fitted
 
 

@@ -70,17 +70,14 @@ def training_rows(prepared: DataFrame, *, seed: int = DEFAULT_SEED, k: int = 5,
     return spread(rows)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """At least one partition per executor core, so every fit runs on all cores.
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``df`` in ``partitions`` even parts (default: ``spark.sql.shuffle.partitions``).
 
-    A small prepared table can arrive as one file and one partition; a large
-    one keeps its own partitioning. The round-robin repartition is balanced
-    whatever the keys, and deterministic because Spark sorts rows before it.
+    Tree models depend on how their rows are dealt, so the number comes from the
+    settings at every size, not from the machine. The round-robin repartition is
+    even whatever the keys, and deterministic because Spark sorts rows before it.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def train_models(typed: DataFrame, grid: list[GridPoint], family_names: list[str] | None = None, *,
@@ -99,10 +96,11 @@ def evaluate_selected(run: TrainingRun) -> DataFrame:
     """One row: the selected family and grid point, its mean CV R², and the
     R² of its refitted model on the test rows (which took no part in tuning)."""
     sel = run.tuning.selection().first()
-    scored = run.tuning.refits[sel["family"]].transform(run.test)
-    r2 = r2_table(scored).first()
+    model = run.tuning.refits.get(sel["family"])  # none if the solver refused every grid point
+    r2 = r2_table(model.transform(run.test)).first() if model else None
+    n_rows, test_r2 = (r2["n_rows"], r2["r2"]) if r2 else (run.test.count(), None)
     return run.tuning.spark.createDataFrame(
-        [(sel["family"], sel["grid_index"], sel["params"], sel["mean_r2"], r2["n_rows"], r2["r2"])],
+        [(sel["family"], sel["grid_index"], sel["params"], sel["mean_r2"], n_rows, test_r2)],
         RESULT_SCHEMA)
 
 

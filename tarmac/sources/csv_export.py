@@ -52,4 +52,4 @@ def write_prepared_csv(df: DataFrame, path: str, replace: bool = False) -> None:
 
 def read_prepared_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported folder back as text columns."""
-    return spark.read.options(**{**_OPTIONS, "multiLine": "true"}).csv(path)
+    return spark.read.options(**{**_OPTIONS, "emptyValue": "", "multiLine": "true"}).csv(path)

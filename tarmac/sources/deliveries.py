@@ -3,7 +3,8 @@
 Deliveries are CSV files with a header row. Every feed field is read as
 text, bound by header name, so the column order inside a file does not
 matter and a missing feed column is an error. The bookkeeping columns
-``flight_id``, ``source_file`` and ``received_at`` pass through typed.
+``flight_id``, ``source_file`` and ``received_at`` pass through typed, or are
+made from the file and the flight where a plain feed file lacks them.
 The same landed records may also be held as a Parquet table of text fields,
 which is what later jobs should read: it is columnar, so filters and column
 selections reach the scan.
@@ -11,6 +12,9 @@ selections reach the scan.
 
 from __future__ import annotations
 
+from functools import reduce
+from multiprocessing.pool import ThreadPool
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,12 +33,11 @@ RAW_SCHEMA = T.StructType(
 )
 
 # CSV settings shared by reader and writer: keep spaces inside fields and
-# allow very long fields and line breaks inside quotes.
+# allow very long fields.
 CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
     "escape": '"',
     "maxCharsPerColumn": "-1",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -56,17 +59,37 @@ def select_raw(df: DataFrame) -> DataFrame:
     return df.select(*RAW_SCHEMA.fieldNames())
 
 
-def read_deliveries(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def _with_record_columns(df: DataFrame) -> DataFrame:
+    """Type the bookkeeping columns; a plain feed file without them gets them from the file and the flight.
+
+    A re-delivered flight keeps its id: it is a hash of what names the flight.
+    """
+    flight = ("Year", "Month", "DayofMonth", "UniqueCarrier", "FlightNum", "Origin", "CRSDepTime")
+    missing = {"flight_id": lambda: F.xxhash64(*flight), "source_file": lambda: F.col("_metadata.file_name"),
+               "received_at": lambda: F.col("_metadata.file_modification_time")}
+    df = df.withColumns({c: make() for c, make in missing.items() if c not in df.columns})
+    return select_raw(df.withColumns({c: F.col(c).cast(t) for c, t in _RECORD_TYPES.items()}))
+
+
+def read_deliveries(spark: SparkSession, path: str | list[str], multi_line: bool = False) -> DataFrame:
     """Read delivery CSV files (a file, a folder or a glob) as raw text rows.
 
-    The header decides which column is which. Feed fields stay text exactly
-    as given: no trimming, no typing, ``NA`` stays ``NA``.
+    Each file's own header decides which column is which; only the headers are read
+    ahead. Feed fields stay text exactly as given: no trimming, no typing, ``NA``
+    stays ``NA``. ``multi_line`` allows line breaks in quoted fields, at the price
+    of one task for each file however large it is.
     """
-    df = spark.read.options(**_READ_OPTIONS).csv(path)
-    return select_raw(df.withColumns({
-        "flight_id": F.col("flight_id").cast("bigint"),
-        "received_at": F.col("received_at").cast("timestamp"),
-    }))
+    reader = spark.read.options(**_READ_OPTIONS, multiLine=str(multi_line).lower())
+    whole = reader.csv(path)
+    files = whole.inputFiles()
+    with ThreadPool(8) as pool:
+        headers = pool.map(lambda file: tuple(reader.csv(file).columns), files)
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file, header in zip(files, headers, strict=True):
+        by_header.setdefault(header, []).append(file)
+    if len(by_header) < 2:
+        return _with_record_columns(whole)
+    return reduce(DataFrame.unionByName, [_with_record_columns(reader.csv(group)) for group in by_header.values()])
 
 
 def read_raw_table(spark: SparkSession, path: str) -> DataFrame:

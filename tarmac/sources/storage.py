@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -32,6 +33,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_root(spark))
 
 
+def table_state(spark: SparkSession, *paths: str) -> int:
+    """A number that changes when files of these tables are added, removed or rewritten.
+
+    Only their names, lengths and times are listed; no content is read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing path under the shared folder for one run."""
     return f"{shared_root(spark)}/tarmac/{name}-{uuid.uuid4().hex}"

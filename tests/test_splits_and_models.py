@@ -5,10 +5,11 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
 from tarmac.functions.metrics import r2_table
-from tarmac.operators.families import GridPoint, families
+from tarmac.operators.families import Family, GridPoint, families
 from tarmac.operators.splits import with_fold, with_side
 from tarmac.operators.tuning import cross_validate
 
@@ -106,19 +107,41 @@ def test_selection_prefers_higher_mean_and_earlier_family_on_ties(spark, flights
     rows.unpersist()
 
 
-def test_failed_fits_are_reported_without_rows(spark, flights):
+class _RefusingRegression(GeneralizedLinearRegression):
+    """Turns rows down as the solver does when they have too many slots."""
+
+    def fit(self, dataset, params=None):
+        raise RuntimeError("GeneralizedLinearRegression only supports number of features <= 4096")
+
+
+def test_refused_points_keep_their_rows_and_other_errors_end_the_job(spark, flights):
     rows = VectorAssembler(inputCols=["DepDelay"], outputCol="features").transform(
         with_fold(flights, 5, 42, KEY)).cache()
-    points = [GridPoint("linear", 1, 1, (("regParam", 0.1), ("elasticNetParam", 0.0)), 10, True),
-              GridPoint("linear", 1, 2, (("regParam", -1.0), ("elasticNetParam", 0.0)), 10, True)]
-    result = cross_validate(rows, families(points, ["linear"]), k=5)
-    assert {(f.family, f.grid_index) for f in result.failures} == {("linear", 2)}
-    assert result.folds.filter("grid_index = 2").count() == 0
-    assert result.folds.filter("grid_index = 1").count() == 5
-    assert result.selection().first()["grid_index"] == 1
+    points = [GridPoint("linear", 1, 1, (("regParam", 0.1), ("elasticNetParam", 0.0)), 10, True)]
+    refusing = Family("generalized_linear", 3, _RefusingRegression(),
+                      [GridPoint("generalized_linear", 3, 1, (("regParam", 0.1),), 10, False)])
+    result = cross_validate(rows, [*families(points, ["linear"]), refusing], k=5)
+    assert {(f.family, f.grid_index) for f in result.failures} == {("generalized_linear", 1)}
+    assert result.folds.filter("family = 'generalized_linear' and r2 is null and fold_rows > 0").count() == 5
+    assert {r["family"]: r["mean_r2"] is None for r in result.best_params().collect()} == {
+        "linear": False, "generalized_linear": True}
+    assert result.selection().first()["family"] == "linear"
+    bad = [GridPoint("linear", 1, 1, (("regParam", -1.0), ("elasticNetParam", 0.0)), 10, True)]
+    with pytest.raises(Exception, match="regParam"):
+        cross_validate(rows, families(bad, ["linear"]), k=5)
     rows.unpersist()
 
 
+def test_boosted_trees_add_a_tenth_of_each_later_fit(spark):
+    """Two rounds of depth 1, by hand: the first tree gives 0 and 10, the residuals are -2 and 2."""
+    rows = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(spark.createDataFrame(
+        [(0.0, 0.0, -2.0), (0.0, 1.0, 2.0), (1.0, 0.0, 8.0), (1.0, 1.0, 12.0)], "a double, b double, ArrDelay double"))
+    points = [GridPoint("gradient_boosted_trees", 5, 1, (("maxDepth", 1),), 2, False)]
+    family = families(points, ["gradient_boosted_trees"])[0]
+    got = {(r["a"], r["b"]): r["prediction"] for r in family.estimator.fit(rows, family.param_maps()[0]).transform(rows).collect()}
+    assert got == pytest.approx({(0.0, 0.0): -0.2, (0.0, 1.0): 0.2, (1.0, 0.0): 9.8, (1.0, 1.0): 10.2})
+
+
 def test_test_r2_with_no_test_rows(spark, flights):
     from tarmac.operators.tuning import test_r2_by_family
     rows = VectorAssembler(inputCols=["DepDelay"], outputCol="features").transform(
