@@ -22,7 +22,7 @@ from tarmac.llm.shipping import ship_package
 _PIECE = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^<>\"']++|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
@@ -70,6 +70,8 @@ class _Page:
         self.tags, self.parents, self.aside, self.articles = [""], [0], [False], [0]
         self.pieces: list[tuple[int, str | None]] = []  # (element, text); None ends a block
         self.links: list[bool] = [False]
+        self.owners = [0]  # the nearest paragraph or container, for each element
+        self.around: list[frozenset[str]] = [frozenset()]  # tags of each element and those that hold it
         at, here = 0, 0
         for found in _PIECE.finditer(html):
             if found.start() > at:
@@ -100,11 +102,15 @@ class _Page:
         self.parents.append(here)
         self.aside.append(self.aside[here] or _stands_aside(tag, attributes, self.articles[here] > 0))
         self.links.append(self.links[here] or tag == "a")
+        self.owners.append(new if tag in _PARAGRAPH else self.owners[here])
+        self.around.append(self.around[here] if tag in self.around[here] else self.around[here] | {tag})
         self.articles.append(self.articles[here] or (new if tag == "article" else 0))
         return new
 
     def _left(self, here: int, tags: set[str], scope: frozenset[str]) -> int:
         """The parent of the outermost open element of ``tags`` within the scope, or ``here``."""
+        if tags.isdisjoint(self.around[here]):
+            return here
         out, node = here, here
         while node and self.tags[node] not in scope:
             if self.tags[node] in tags:
@@ -114,6 +120,8 @@ class _Page:
 
     def _closed(self, here: int, tag: str) -> int:
         """Where an end tag leads; one that nothing opened is passed over."""
+        if tag not in self.around[here]:
+            return here
         node = here
         while node and self.tags[node] != tag:
             if tag not in _BLOCK and self.tags[node] in _BLOCK:
@@ -126,9 +134,7 @@ class _Page:
         size, commas, linked = ([0] * len(self.tags) for _ in range(3))
         for node, text in self.pieces:
             if text and not self.aside[node] and (n := len(text.strip())):
-                owner = node
-                while owner and self.tags[owner] not in _PARAGRAPH:
-                    owner = self.parents[owner]
+                owner = self.owners[node]
                 size[owner] += n
                 commas[owner] += text.count(",")
                 linked[owner] += n * self.links[node]

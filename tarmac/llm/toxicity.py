@@ -31,7 +31,7 @@ LOOK_ALIKES = {
 _FIRST_LETTER = 3  # symbol of "a" in the triple counts
 
 _SPACED = r"(?<!\w)[^\W\d_](?:[ .\-_*][^\W\d_]){2,}(?!\w)"
-_WORD = r"[\w@$!|+*]*[^\W\d_][\w@$!|+*]*\w"
+_WORD = r"(?<![\w@$!|+*])[\w@$!|+*]*[^\W\d_][\w@$!|+*]*\w"
 _STRETCH = re.compile(f"({_SPACED})|({_WORD})")
 _SUSPECT = re.compile(r"[0-9@$!|+*]|([^\W\d_])\1\1", re.IGNORECASE)
 
