@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param.shared import HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -77,8 +77,21 @@ class AirportEncoder:
         codes = self.labels[role]
         return codes if self.unseen == "keep" else codes[:-1]
 
+    def scoring_stages(self) -> list[Transformer]:
+        """The encoder for tables with codes it has not seen; these get all-zero vectors.
+
+        With n - 1 slots such a code takes the index of the last one, which has no slot.
+        """
+        if self.unseen == "keep":
+            return list(self.model.stages)
+        indexers = [s.copy({s.handleInvalid: "keep"}) for s in self.model.stages[:len(ROLES)]]
+        capped = ", ".join(f"least({idx}, {max(0, len(self.labels[role]) - 1)}D) AS {idx}" for role, _, idx, _ in ROLES)
+        cap = SQLTransformer(statement=f"SELECT * EXCEPT ({', '.join(idx for _, _, idx, _ in ROLES)}), {capped} FROM __THIS__")
+        return [*indexers, cap, *self.model.stages[len(ROLES):]]
+
     def save(self, path: str) -> None:
-        self.model.write().overwrite().save(path)
+        """Save the encoder for use on other tables at ``path``, which must not exist yet."""
+        PipelineModel(stages=self.scoring_stages()).write().save(path)
 
 
 def encoder_from_counts(counts: DataFrame, unseen: str = "error") -> AirportEncoder:

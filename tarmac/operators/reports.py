@@ -107,6 +107,20 @@ CAUSES = (
 )
 
 
+def against_routes(df: DataFrame, by: str = "UniqueCarrier", label: str = LABEL) -> DataFrame:
+    """Per ``by``: labelled flights, their mean label, and the mean of their routes' averages.
+
+    Rows are first summed by route and ``by``, so a busy route is a few rows when
+    its average is taken. Null airports and groups count as values of their own.
+    """
+    sums = (df.where(F.col(label).isNotNull()).groupBy("Origin", "Dest", by)
+            .agg(F.count("*").alias("n"), F.sum(label).alias("total")))
+    route = Window.partitionBy("Origin", "Dest")
+    sums = sums.withColumn("route_mean", F.sum("total").over(route) / F.sum("n").over(route))
+    return sums.groupBy(by).agg(F.sum("n").alias("flights"), (F.sum("total") / F.sum("n")).alias("mean_delay"),
+                                (F.sum(F.col("route_mean") * F.col("n")) / F.sum("n")).alias("route_mean_delay"))
+
+
 def delay_causes(df: DataFrame, by: str | Sequence[str] = "UniqueCarrier",
                  label: str = LABEL, late_threshold: int = 15) -> DataFrame:
     """Per group: flights arriving ``late_threshold`` or more minutes late and

@@ -39,7 +39,7 @@ from tarmac.operators.families import GridPoint, families, read_grid
 from tarmac.operators.splits import DEFAULT_SEED
 from tarmac.operators.tuning import cross_validate, refused, score_models, test_r2_by_family
 from tarmac.operators.versions import upsert_latest
-from tarmac.plans import quality
+from tarmac.plans import flight_store, quality
 from tarmac.plans.preparation import (
     PREPARED_COLUMNS,
     Prepared,
@@ -48,6 +48,7 @@ from tarmac.plans.preparation import (
     prepare,
     typed_flights,
 )
+from tarmac.plans.promotion import retrain_and_promote
 from tarmac.plans.training import TrainingRun, evaluate_selected, training_rows
 from tarmac.sources.csv_export import read_prepared_csv, write_prepared_csv
 from tarmac.sources.deliveries import read_raw_table
@@ -197,6 +198,11 @@ def delay_by_carrier_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.total_delay(typed(spark, tables_dir), ["UniqueCarrier", "Year", "Month"], with_count=True)
 
 
+def carrier_delay_on_same_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each carrier's mean delay next to that of all flights on the routes it serves."""
+    return reports.against_routes(typed(spark, tables_dir))
+
+
 def delay_minutes_by_cause(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late flights and delay minutes by cause, per carrier."""
     return reports.delay_causes(typed(spark, tables_dir), "UniqueCarrier")
@@ -231,6 +237,13 @@ def latest_flight_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(current.select(*cols), fresh_path(spark, "current_flights"))
 
 
+def apply_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each delivery file changes in the stored flight tables, starting from an empty store."""
+    flights, store = typed(spark, tables_dir), fresh_path(spark, "flight_store")
+    flight_store.create_flight_store(flights, store)
+    return flight_store.apply_deliveries(flights, store)
+
+
 def data_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows lost or damaged at each cleaning stage, with a warning on missing labels."""
     checks = quality.quality_checks(typed(spark, tables_dir)).collect()
@@ -503,18 +516,22 @@ def forest_feature_importances(spark: SparkSession, tables_dir: str) -> DataFram
 
 def train_and_evaluate_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole job: reports, preparation, tuning, selection and test R²."""
-    t = typed(spark, tables_dir)
-    dims = reports.explore(t).collect()          # the four delay reports
-    log.info("delay reports: %d rows", len(dims))
+    output = fresh_path(spark, "delay_model")
+    write_table(reports.explore(typed(spark, tables_dir)), f"{output}/reports")
     run = training_run(spark, tables_dir)
     result = evaluate_selected(run)
-    family = result.first()["family"]
-    model_path = fresh_path(spark, "selected_model")
-    run.scoring_model(family).write().save(model_path)
-    log.info("selected %s model with its airport encoders saved to %s", family, model_path)
+    if run.tuning.refits:
+        run.scoring_model().write().save(f"{output}/model")
+    log.info("delay reports and the selected model with its airport encoders saved to %s", output)
     return result
 
 
+def retrain_and_promote_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether a model that also knows the first half of 2008 beats the one of the years before."""
+    return retrain_and_promote(typed(spark, tables_dir), grid_points(spark, tables_dir), fresh_path(spark, "delay_models"),
+                               "2008-01-01T00:00:00Z", "2008-07-01T00:00:00Z", seed=SEED, parallelism=PARALLELISM)
+
+
 def tune_all_families(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every grid point of all five families with the overall winner marked."""
     points = grid_points(spark, tables_dir)
@@ -535,13 +552,24 @@ def departure_features(departures: DataFrame) -> DataFrame:
     return derive(departures)
 
 
-def score_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted arrival delay of new departures; the scored table is written."""
+def _scored_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(departure_id, Origin, prediction) of every departure with all model inputs, written once."""
     run = training_run(spark, tables_dir, unseen="keep")
     model = run.scoring_model()
     deps = departure_features(typed_departures(spark, tables_dir))
     left_out = deps.filter(~has_all_inputs([c for c in FEATURE_INPUTS if not c.endswith("Vec")])).count()
     if left_out:
         log.warning("%d departures not scored: a model input is missing", left_out)
-    scored = model.transform(deps).select("departure_id", "prediction")
+    scored = model.transform(deps).select("departure_id", "Origin", "prediction")
     return write_table(scored, fresh_path(spark, "scored_departures"))
+
+
+def score_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted arrival delay of new departures."""
+    return _scored_departures(spark, tables_dir).select("departure_id", "prediction")
+
+
+def scoring_drift_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean predicted delay of new departures per origin next to the mean delay of past flights from there."""
+    past = prepared_rows(spark, tables_dir).prepared.table
+    return scoring_drift(_scored_departures(spark, tables_dir), past)

@@ -66,13 +66,17 @@ def prepare(typed: DataFrame, *, unseen: str = "error", audit: bool = True,
     """Clean, encode and derive the training table of completed flights.
 
     The label audit runs first, over all rows. The airport encoder is fitted
-    on the kept rows only. With ``output`` the table is written there as
-    Parquet and the returned table reads it back.
+    on the kept rows only. With ``output``, a folder that does not exist yet, the
+    table is written to its ``flights``, the rows without a label to ``unlabelled``
+    and the airport encoder to ``encoders``; the returned tables read these back.
     """
     n = null_label_count(typed)[0] if audit else None
     kept = cleaning.completed_flights(typed)
     encoder = fit_airport_encoder(kept, unseen)
     table = encode_and_derive(kept, encoder)
+    unlabelled = cleaning.null_target_rows(typed)
     if output:
-        table = write_table(table, output)
-    return Prepared(table, encoder, n, cleaning.null_target_rows(typed))
+        table = write_table(table, f"{output}/flights")
+        unlabelled = write_table(unlabelled, f"{output}/unlabelled")
+        encoder.save(f"{output}/encoders")
+    return Prepared(table, encoder, n, unlabelled)

@@ -1,65 +1,4 @@
 -- Every prepared column but label and names as inputs.
-WITH typed AS (
-  SELECT
-    flight_id,
-    source_file,
-    CAST(received_at AS TIMESTAMP) AS received_at,
-    TRY_CAST(regexp_extract(Year, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS INTEGER) AS Year,
-    TRY_CAST(regexp_extract(Month, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS INTEGER) AS Month,
-    TRY_CAST(regexp_extract(DayofMonth, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS INTEGER) AS DayofMonth,
-    TRY_CAST(regexp_extract(DayOfWeek, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS INTEGER) AS DayOfWeek,
-    TRY_CAST(regexp_extract(DepTime, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS INTEGER) AS DepTime,
-    TRY_CAST(regexp_extract(CRSDepTime, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS INTEGER) AS CRSDepTime,
-    TRY_CAST(regexp_extract(ArrTime, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS INTEGER) AS ArrTime,
-    TRY_CAST(regexp_extract(CRSArrTime, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS INTEGER) AS CRSArrTime,
-    UniqueCarrier,
-    TRY_CAST(regexp_extract(FlightNum, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS INTEGER) AS FlightNum,
-    TailNum,
-    TRY_CAST(regexp_extract(ActualElapsedTime, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS INTEGER) AS ActualElapsedTime,
-    TRY_CAST(regexp_extract(CRSElapsedTime, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS INTEGER) AS CRSElapsedTime,
-    TRY_CAST(regexp_extract(AirTime, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS INTEGER) AS AirTime,
-    TRY_CAST(regexp_extract(ArrDelay, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS INTEGER) AS ArrDelay,
-    TRY_CAST(regexp_extract(DepDelay, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS INTEGER) AS DepDelay,
-    Origin,
-    Dest,
-    TRY_CAST(regexp_extract(Distance, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS INTEGER) AS Distance,
-    TRY_CAST(regexp_extract(TaxiIn, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS INTEGER) AS TaxiIn,
-    TRY_CAST(regexp_extract(TaxiOut, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS INTEGER) AS TaxiOut,
-    TRY_CAST(regexp_extract(Cancelled, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS INTEGER) AS Cancelled,
-    CancellationCode,
-    TRY_CAST(regexp_extract(Diverted, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS INTEGER) AS Diverted,
-    TRY_CAST(regexp_extract(CarrierDelay, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS INTEGER) AS CarrierDelay,
-    TRY_CAST(regexp_extract(WeatherDelay, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS INTEGER) AS WeatherDelay,
-    TRY_CAST(regexp_extract(NASDelay, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS INTEGER) AS NASDelay,
-    TRY_CAST(regexp_extract(SecurityDelay, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS INTEGER) AS SecurityDelay,
-    TRY_CAST(regexp_extract(LateAircraftDelay, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS INTEGER) AS LateAircraftDelay
-  FROM ontime_rows),
-kept AS (
-  SELECT * FROM typed
-  WHERE Diverted = 0 AND Cancelled = 0 AND ArrDelay IS NOT NULL
-    AND Origin IS NOT NULL AND Dest IS NOT NULL),
-cats AS (
-  SELECT role, code, flights,
-         CAST(row_number() OVER (PARTITION BY role ORDER BY flights DESC, code) - 1 AS INTEGER) AS category_index
-  FROM (SELECT role, code, count(*) AS flights
-        FROM (SELECT 'origin' AS role, Origin AS code FROM kept
-              UNION ALL SELECT 'dest', Dest FROM kept)
-        GROUP BY role, code)),
-sizes AS (SELECT count(*) FILTER (WHERE role = 'origin') AS n_o, count(*) FILTER (WHERE role = 'dest') AS n_d FROM cats),
-enc AS (
-  SELECT k.*,
-         CAST(o.category_index AS DOUBLE) AS OriginIndex,
-         CAST(d.category_index AS DOUBLE) AS DestIndex,
-         list_transform(range(CAST(s.n_o - 1 AS BIGINT)), lambda i: CASE WHEN i = o.category_index THEN 1.0 ELSE 0.0 END) AS OriginVec,
-         list_transform(range(CAST(s.n_d - 1 AS BIGINT)), lambda i: CASE WHEN i = d.category_index THEN 1.0 ELSE 0.0 END) AS DestVec
-  FROM kept k
-  JOIN cats o ON o.role = 'origin' AND o.code = k.Origin
-  JOIN cats d ON d.role = 'dest' AND d.code = k.Dest
-  CROSS JOIN sizes s),
-prepared AS (
-  SELECT flight_id, Year, Month, DayofMonth, DayOfWeek, CRSElapsedTime, ArrDelay, DepDelay,
-         Origin, Dest, Distance * CAST(1.60934 AS DOUBLE) AS Distance, TaxiOut,
-         OriginIndex, DestIndex, OriginVec, DestVec,
-         CASE WHEN CRSArrTime >= 0 THEN CAST(CRSArrTime // 100 * 60 + CRSArrTime % 100 AS INTEGER) END AS CRSArrMinutes
-  FROM enc)
+WITH {typed_flights},
+{prepared_flights}
 SELECT flight_id, ArrDelay, list_concat([CAST(Year AS DOUBLE), CAST(Month AS DOUBLE), CAST(DayofMonth AS DOUBLE), CAST(DayOfWeek AS DOUBLE), CAST(CRSElapsedTime AS DOUBLE), CAST(DepDelay AS DOUBLE), Distance, CAST(TaxiOut AS DOUBLE), OriginIndex, DestIndex], OriginVec, DestVec, [CAST(CRSArrMinutes AS DOUBLE)]) AS features FROM prepared WHERE Year IS NOT NULL AND Month IS NOT NULL AND DayofMonth IS NOT NULL AND DayOfWeek IS NOT NULL AND CRSArrMinutes IS NOT NULL AND CRSElapsedTime IS NOT NULL AND DepDelay IS NOT NULL AND Distance IS NOT NULL AND TaxiOut IS NOT NULL

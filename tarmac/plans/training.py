@@ -50,11 +50,11 @@ class TrainingRun:
         return feature_layout(self.prepared.encoder)
 
     def scoring_model(self, family: str | None = None) -> PipelineModel:
-        """Encoders, assembler and a refitted regressor as one pipeline."""
+        """Encoders, assembler and a refitted regressor as one pipeline; it takes airports never seen before."""
         family = family or self.tuning.selected_family()
         assembler = VectorAssembler(inputCols=list(FEATURE_INPUTS), outputCol="features",
                                     handleInvalid="skip")
-        stages = [*self.prepared.encoder.model.stages, assembler, self.tuning.refits[family]]
+        stages = [*self.prepared.encoder.scoring_stages(), assembler, self.tuning.refits[family]]
         return PipelineModel(stages=stages)
 
     def release(self) -> None:

@@ -2,8 +2,7 @@
 
 CSV cannot hold vectors, so ``OriginVec`` and ``DestVec`` are written as
 JSON arrays of numbers. Doubles are written in plain decimal notation so they
-read back to the same values. The target folder must not exist unless the
-caller asks to replace it; Spark's commit protocol makes the files appear
+read back to the same values. The target folder must not exist yet; Spark's commit protocol makes the files appear
 only when the whole write has succeeded.
 """
 
@@ -44,10 +43,9 @@ def to_csv_columns(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
-def write_prepared_csv(df: DataFrame, path: str, replace: bool = False) -> None:
-    """Write ``df`` as CSV files with a header to the folder ``path``."""
-    mode = "overwrite" if replace else "errorifexists"
-    to_csv_columns(df).write.mode(mode).options(**_OPTIONS).csv(path)
+def write_prepared_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as CSV files with a header to the folder ``path``, which must not exist yet."""
+    to_csv_columns(df).write.options(**_OPTIONS).csv(path)
 
 
 def read_prepared_csv(spark: SparkSession, path: str) -> DataFrame:

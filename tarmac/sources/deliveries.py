@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.functions.casting import FEED_COLUMNS, RECORD_COLUMNS
+from tarmac.functions.casting import FEED_COLUMNS, RECORD_COLUMNS, lenient_int
 
 _RECORD_TYPES = {
     "flight_id": T.LongType(),
@@ -62,10 +62,13 @@ def select_raw(df: DataFrame) -> DataFrame:
 def _with_record_columns(df: DataFrame) -> DataFrame:
     """Type the bookkeeping columns; a plain feed file without them gets them from the file and the flight.
 
-    A re-delivered flight keeps its id: it is a hash of what names the flight.
+    A re-delivered flight keeps its id: it is a hash of what names the flight, with
+    numbers typed, so that 7 and 07 agree.
     """
-    flight = ("Year", "Month", "DayofMonth", "UniqueCarrier", "FlightNum", "Origin", "CRSDepTime")
-    missing = {"flight_id": lambda: F.xxhash64(*flight), "source_file": lambda: F.col("_metadata.file_name"),
+    numbers = [lenient_int(c) for c in ("Year", "Month", "DayofMonth", "FlightNum", "CRSDepTime") if c in df.columns]
+    flight = [*numbers, *[F.nullif(c, F.lit("")) for c in ("UniqueCarrier", "Origin") if c in df.columns]]
+    # The hash passes over nulls, so it also takes which parts are null.
+    missing = {"flight_id": lambda: F.xxhash64(*flight, *[c.isNull() for c in flight]), "source_file": lambda: F.col("_metadata.file_name"),
                "received_at": lambda: F.col("_metadata.file_modification_time")}
     df = df.withColumns({c: make() for c, make in missing.items() if c not in df.columns})
     return select_raw(df.withColumns({c: F.col(c).cast(t) for c, t in _RECORD_TYPES.items()}))

@@ -8,6 +8,7 @@ per run and never deletes anything it did not make in the same run.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,21 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/tarmac/{name}-{uuid.uuid4().hex}"
 
 
+def write_version(df: DataFrame, path: str) -> None:
+    """Replace a small table for its readers by writing a newer version beside the old ones.
+
+    A version is one file, so it appears as a whole or not at all.
+    """
+    df.coalesce(1).write.parquet(f"{path}/version=at-{time.time_ns():020d}")
+
+
+def latest_version(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the newest version that ``write_version`` left at ``path``."""
+    every = spark.read.parquet(path)
+    newest = every.agg(F.max("version")).first()[0]
+    return every.where(F.col("version") == newest).drop("version")
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet and return the table read back.
 

@@ -12,6 +12,7 @@ from tarmac.operators.reports import explore, total_delay
 from tarmac.plans.preparation import prepare, typed_flights
 from tarmac.sources.csv_export import read_prepared_csv, write_prepared_csv
 from tarmac.sources.deliveries import RAW_SCHEMA, read_deliveries, write_deliveries
+from tarmac.sources.storage import latest_version
 from tarmac.streaming.deliveries import delay_report_stream, ingest_stream, monthly_totals_stream
 
 FIELDS = [f.name for f in RAW_SCHEMA.fields]
@@ -62,7 +63,7 @@ def test_delay_report_stream_resumes(spark, scratch, files):
     drop_file(spark, files, 3, 30, 200)
     drop_file(spark, files, 3, 30, 300)   # late rows for older months come in too
     delay_report_stream(spark, f"{files}/*", ckpt, sink, max_files_per_trigger=1)
-    got = spark.read.parquet(sink)
+    got = latest_version(spark, sink)
     assert same_rows(got, explore(all_rows(spark, files)))
 
 
@@ -72,7 +73,7 @@ def test_monthly_totals_restate_past_months(spark, scratch, files):
     drop_file(spark, files, 3, 30, 200)
     monthly_totals_stream(spark, f"{files}/*", ckpt, sink)
     want = total_delay(all_rows(spark, files), ["Year", "Month"], with_count=True)
-    assert same_rows(spark.read.parquet(sink).select(*want.columns), want)
+    assert same_rows(latest_version(spark, sink).select(*want.columns), want)
 
 
 def test_ingest_stream_takes_each_file_once(spark, scratch, files):
@@ -90,7 +91,6 @@ def test_csv_export_reads_back(spark, scratch, files):
     write_prepared_csv(prepared, path)
     with pytest.raises(Exception):
         write_prepared_csv(prepared, path)
-    write_prepared_csv(prepared, path, replace=True)
     back = read_prepared_csv(spark, path)
     assert back.columns == prepared.columns
     assert back.count() == prepared.count()
