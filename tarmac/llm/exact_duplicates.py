@@ -62,15 +62,15 @@ def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 def follow_texts(arrivals: DataFrame, checkpoint: str, index: str, digest: Callable[[Column], Column] = sha256) -> None:
     """Enter every file of the stream ``arrivals`` (doc_id, text) that is new since the last call.
 
-    ``index`` gets the entries that changed, one folder for each batch, which a
-    repeated batch overwrites. Read it with ``known_texts``.
+    ``index`` gets the entries that changed. A batch that is repeated after a stop
+    adds the same entries again, which changes nothing for ``known_texts``.
     """
     spark = arrivals.sparkSession
     entries = (arrivals.select(digest(normalised()).alias("digest"), _rank().alias("first"))
                .groupBy("digest").agg(F.min("first").alias("first"), F.count("*").alias("copies")))
 
     def save(changed: DataFrame, batch: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{index}/batch={batch}")
+        changed.write.mode("append").parquet(index)
 
     with _settings(spark, STATE_SETTINGS):  # a query keeps the settings it started with
         query = (entries.writeStream.outputMode("update").trigger(availableNow=True)
