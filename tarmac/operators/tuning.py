@@ -20,7 +20,7 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.metrics import r2_table
+from tarmac.functions.metrics import r2_expr
 from tarmac.operators.families import Family, GridPoint
 from tarmac.sources.storage import ensure_checkpoint_dir
 
@@ -56,6 +56,21 @@ class TuningResult:
     failures: list[FitFailure] = field(default_factory=list)
     fold_models: dict[tuple[str, int, int], Model] = field(default_factory=dict)
 
+    def joined(self, other: TuningResult) -> TuningResult:
+        """Both results as one; their families must differ."""
+        return TuningResult(
+            self.spark, sorted(self.families + other.families, key=lambda f: f.order), self.folds.union(other.folds),
+            self.points.union(other.points), self.refits | other.refits, self.best_points | other.best_points,
+            self.failures + other.failures, self.fold_models | other.fold_models)
+
+    def of(self, names: list[str]) -> TuningResult:
+        """The part of the result that concerns some families."""
+        mine = F.col("family").isin(names)
+        return TuningResult(
+            self.spark, [f for f in self.families if f.name in names], self.folds.where(mine), self.points.where(mine),
+            {n: m for n, m in self.refits.items() if n in names}, {n: p for n, p in self.best_points.items() if n in names},
+            [f for f in self.failures if f.family in names], {k: m for k, m in self.fold_models.items() if k[0] in names})
+
     def grid_metrics(self) -> DataFrame:
         return grid_metrics(self.folds, self.points)
 
@@ -151,6 +166,16 @@ def score_models(fitted: list[tuple[GridPoint, Model]], rows: DataFrame,
     return reduce(DataFrame.unionByName, parts)
 
 
+def r2_of_models(fitted: list[tuple[GridPoint, Model]], rows: DataFrame,
+                 label: str = "ArrDelay") -> tuple[int, dict[tuple[str, int], float | None]]:
+    """(number of rows, R² by family and grid index) of several models, all scored in one pass."""
+    names = [f"_prediction_{i}" for i in range(len(fitted))]
+    for name, (_, model) in zip(names, fitted, strict=True):
+        rows = model.transform(rows, {model.predictionCol: name})
+    found = rows.agg(F.count("*").alias("n"), *[r2_expr(label, name).alias(name) for name in names]).first()
+    return found["n"], {(p.family, p.grid_index): found[name] for name, (p, _) in zip(names, fitted, strict=True)}
+
+
 def cross_validate(train: DataFrame, families: list[Family], *, k: int = 5,
                    fold_col: str = "fold", label: str = "ArrDelay",
                    parallelism: int = 4, refit: bool = True,
@@ -185,18 +210,9 @@ def cross_validate(train: DataFrame, families: list[Family], *, k: int = 5,
             fitted.append((point, model))
             if keep_fold_models:
                 kept[(point.family, point.grid_index, fold)] = model
-        scores = {}
-        if fitted:
-            for r in r2_table(score_models(fitted, held, label), label,
-                              by=["family", "grid_index"]).collect():
-                scores[(r["family"], r["grid_index"])] = (r["n_rows"], r["r2"])
-        held_rows = None
-        for _, point, _ in tasks:
-            key = (point.family, point.grid_index)
-            if key not in scores and held_rows is None:
-                held_rows = held.count()
-            n, r2 = scores.get(key, (held_rows, None))
-            fold_rows.append((point.family, point.grid_index, fold, n, r2))
+        n, scores = r2_of_models(fitted, held, label)
+        fold_rows += [(point.family, point.grid_index, fold, n, scores.get((point.family, point.grid_index)))
+                      for _, point, _ in tasks]
     folds = spark.createDataFrame(fold_rows, FOLD_SCHEMA)
     result = TuningResult(spark, families, folds, points_frame(spark, families),
                           failures=[FitFailure(f, g, r) for (f, g), r in failures.items()],
@@ -232,10 +248,5 @@ def test_r2_by_family(result: TuningResult, test: DataFrame,
     fitted = [(result.best_points[f], m) for f, m in result.refits.items()]
     if not fitted:
         return result.spark.createDataFrame([], schema)
-    scored = r2_table(score_models(fitted, test, label), label, by=["family", "grid_index"])
-    keys = result.spark.createDataFrame([(p.family, p.grid_index) for p, _ in fitted],
-                                        "family string, grid_index int")
-    return (keys.join(scored, ["family", "grid_index"], "left")
-            .select("family", "grid_index",
-                    F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("test_rows"),
-                    F.col("r2").alias("test_r2")))
+    n, scores = r2_of_models(fitted, test, label)
+    return result.spark.createDataFrame([(*key, n, r2) for key, r2 in scores.items()], schema)

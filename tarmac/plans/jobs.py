@@ -37,7 +37,7 @@ from tarmac.operators.assembly import (
 from tarmac.operators.encoding import category_counts, encoder_from_counts, vectors_as_arrays
 from tarmac.operators.families import GridPoint, families, read_grid
 from tarmac.operators.splits import DEFAULT_SEED
-from tarmac.operators.tuning import cross_validate, refused, score_models, test_r2_by_family
+from tarmac.operators.tuning import TuningResult, cross_validate, refused, score_models, test_r2_by_family
 from tarmac.operators.versions import upsert_latest
 from tarmac.plans import flight_store, quality
 from tarmac.plans.preparation import (
@@ -294,7 +294,7 @@ class _Rows:
 
 _LOCK = threading.Lock()
 _PREPARED: dict[tuple, tuple[int, _Rows]] = {}  # with the state of the tables that a result came from
-_RUNS: dict[tuple, tuple[int, TrainingRun]] = {}
+_TUNED: dict[tuple, tuple[int, TuningResult]] = {}
 
 
 def _key(spark: SparkSession, tables_dir: str, *rest) -> tuple:
@@ -319,19 +319,22 @@ def prepared_rows(spark: SparkSession, tables_dir: str, unseen: str = "error") -
 
 def training_run(spark: SparkSession, tables_dir: str, family_names: list[str] | None = None,
                  unseen: str = "error") -> TrainingRun:
-    """Tune ``family_names`` (default: the default-run families) once per state of the input."""
+    """Tune ``family_names`` (default: the default-run families), each once per state of the input."""
     points = grid_points(spark, tables_dir)
     fams = families(points, family_names, seed=SEED)
-    names = tuple(f.name for f in fams)
-    key = _key(spark, tables_dir, unseen, names)
+    key = _key(spark, tables_dir, unseen)
     state = table_state(spark, f"{tables_dir}/ontime_rows.parquet", f"{tables_dir}/model_grid.parquet")
     base = prepared_rows(spark, tables_dir, unseen)
     with _LOCK:
-        if _RUNS.get(key, (None,))[0] != state:
+        known, tuned = _TUNED.get(key, (None, None))
+        if known != state:
+            tuned = None
+        if new := [f for f in fams if not tuned or f.name not in {g.name for g in tuned.families}]:
             train = base.rows.filter(F.col("side") == "train")
-            tuning = cross_validate(train, fams, k=FOLDS, parallelism=PARALLELISM)
-            _RUNS[key] = state, TrainingRun(base.prepared, base.rows, tuning, SEED)
-        return _RUNS[key][1]
+            found = cross_validate(train, new, k=FOLDS, parallelism=PARALLELISM)
+            tuned = tuned.joined(found) if tuned else found
+            _TUNED[key] = state, tuned
+        return TrainingRun(base.prepared, base.rows, tuned.of([f.name for f in fams]), SEED)
 
 
 def prepare_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -572,4 +575,4 @@ def score_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scoring_drift_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean predicted delay of new departures per origin next to the mean delay of past flights from there."""
     past = prepared_rows(spark, tables_dir).prepared.table
-    return scoring_drift(_scored_departures(spark, tables_dir), past)
+    return quality.scoring_drift(_scored_departures(spark, tables_dir), past)
