@@ -143,6 +143,18 @@ def test_shards_are_even_and_keep_copies_together(docs):
     assert assign_shards(docs.limit(0), F.col("text")).count() == 0
 
 
+@pytest.mark.parametrize("copies", [lambda i: 2, lambda i: 900 if i == 0 else 300 if i < 4 else 2 + i % 7])
+def test_copies_meet_when_every_text_has_some(spark, copies):
+    """All shards are full from the start, so rows can only trade places."""
+    rows = spark.createDataFrame([(i, c) for i in range(600) for c in range(copies(i))], "text long, copy long")
+    held, sizes = defaultdict(set), Counter()
+    for r in assign_shards(rows, F.col("text")).collect():
+        held[r["text"]].add(r["shard"])
+        sizes[r["shard"]] += 1
+    assert max(sizes.values()) - min(sizes.values()) <= 1
+    assert sum(len(s) > 1 for s in held.values()) < 60
+
+
 def test_url_rules(spark):
     cases = {"https://Example.com/en/a?x=/": ("example.com", "/en/a", "example.com/en/", "block"),
              "http://www.example.com/en/": ("www.example.com", "/en/", "www.example.com/en/", "allow"),
