@@ -28,10 +28,14 @@ LOOK_ALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "abcdefghijklmnopqrstuvwxyz",
 }
+#: Bits of a sign that means itself: behind a word, and standing alone (digits: ``_NUMBER_BITS``).
+_BEHIND = {"!": 0.0, "*": 3.0, "|": 3.0, "+": 3.0, "@": 8.0, "$": 8.0}
+_ALONE = {"!": 2.0, "*": 0.0, "|": 0.0, "+": 0.0, "@": 2.0, "$": 5.0}
+_NUMBER_BITS = 4.0
 _FIRST_LETTER = 3  # symbol of "a" in the triple counts
 
-_SPACED = r"(?<!\w)[^\W\d_](?:[ .\-_*][^\W\d_]){2,}(?!\w)"
-_WORD = r"(?<![\w@$!|+*])[\w@$!|+*]*[^\W\d_][\w@$!|+*]*\w"
+_SPACED = r"(?<!\w)(?:[^\W_]|[@$!|+*])(?:[ .\-_*](?:[^\W_]|[@$!|+*])){2,}(?!\w)"
+_WORD = r"(?<![\w@$!|+*])(?=[\w@$!|+*]{2})[\w@$!|+*]*[^\W\d_][\w@$!|+*]*"
 _STRETCH = re.compile(f"({_SPACED})|({_WORD})")
 _SUSPECT = re.compile(r"[0-9@$!|+*]|([^\W\d_])\1\1", re.IGNORECASE)
 
@@ -52,11 +56,18 @@ class Restorer:
         return Restorer, (np.array(self.costs), self.swap_bits, self.repeat_bits)
 
     def _decode(self, word: str) -> str:
-        """The likeliest letters behind one lower-case word, by Viterbi search over its lattice.
+        """The likeliest letters behind one lower-case word, by Viterbi search over its lattice."""
+        return self._read(word)[1]
 
-        A run of one sign may stand for one letter or, at a price, for two.
+    def _read(self, word: str) -> tuple[float, str]:
+        """(bits, letters) of the likeliest reading.
+
+        A run of one sign may stand for one letter or, at a price, for two. Signs at
+        the end may also be plain punctuation.
         """
         best = {(0, 0): (0.0, "")}
+        tail = len(word.rstrip("".join(_BEHIND)))
+        over: tuple[float, str] | None = None  # the best reading in which the word has ended
         for run in re.finditer(r"(.)\1*", word, re.DOTALL):
             sign, length = run[1], len(run[0])
             if sign in LOOK_ALIKES:
@@ -69,6 +80,10 @@ class Restorer:
                     steps.append((letter * length, price * length))
                 else:
                     steps += [(letter, price), (letter * 2, price + self.repeat_bits)]
+            if run.start() >= tail:
+                ended = [(bits + self.costs[a][b][0], text) for (a, b), (bits, text) in best.items()]
+                bits, text = min([*ended, over] if over else ended)
+                over = bits + _BEHIND[sign] * min(length, 2), text + run[0]
             following: dict[tuple[int, int], tuple[float, str]] = {}
             for (a, b), (bits, text) in best.items():
                 for letters, price in steps:
@@ -80,12 +95,33 @@ class Restorer:
                     if (x, y) not in following or total < following[x, y][0]:
                         following[x, y] = total, text + letters
             best = following
-        return min((bits + self.costs[a][b][0], text) for (a, b), (bits, text) in best.items())[1]
+        ended = [(bits + self.costs[a][b][0], text) for (a, b), (bits, text) in best.items()]
+        return min([*ended, over] if over else ended)
+
+    def _joined(self, signs: str) -> str | None:
+        """The word that signs set apart spell, or None if they are likelier to stand for themselves."""
+        if signs.isalpha():
+            return self.decode(signs)
+        if not any(sign.isalpha() for sign in signs):
+            return None
+        apart = 0.0
+        for sign in signs:
+            if sign.isalpha():
+                z = ord(sign) - 96 if "a" <= sign <= "z" else 27
+                apart += self.costs[0][0][z] + self.costs[0][z][0]
+            else:
+                apart += _ALONE.get(sign, _NUMBER_BITS)
+        bits, word = self._read(signs)
+        return word if bits < apart else None
 
     def _replace(self, found: re.Match) -> str:
         if found[1]:
-            return self.decode(found[1][::2].lower())
-        return self.decode(found[2].lower()) if _SUSPECT.search(found[2]) else found[2]
+            word = self._joined(found[1][::2].lower())
+            return found[1] if word is None else word
+        if not _SUSPECT.search(found[2]):
+            return found[2]
+        word = self.decode(found[2].lower())
+        return found[2] if word == found[2].lower() else word
 
     def restore(self, text: str) -> str:
         """``text`` with every disguised stretch spelled out; all else stays."""
@@ -104,18 +140,21 @@ class Restorer:
 
 
 def suspects(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Rows with a stand-in sign next to a letter, a letter three times over, or three letters set apart."""
+    """Rows with a stand-in sign next to a letter, a letter three times over, or three letters or signs set apart."""
     if len(data) < 3:
         return np.zeros(0, np.int64)
     letter = _LETTER[data]
     hit = np.zeros(len(data), bool)
     hit[:-1] = _STAND_IN[data[:-1]] & letter[1:]
-    hit[:-1] |= letter[:-1] & _DIGIT[data[1:]]
+    hit[:-1] |= letter[:-1] & _STAND_IN[data[1:]]
     same = (data[1:] | 32) == (data[:-1] | 32)
     hit[:-2] |= same[:-1] & same[1:] & letter[:-2] & (data[:-2] < 128)
-    alone = letter & (data < 128)
-    alone[1:] &= ~letter[:-1]
-    alone[:-1] &= ~letter[1:]
+    alone = letter & (data < 128) | _STAND_IN[data]
+    solid = letter | _DIGIT[data]
+    inner = np.ones(len(data) + 1, bool)  # whether a text goes on over this place
+    inner[offsets] = False
+    alone[1:] &= ~(solid[:-1] & inner[1:-1])
+    alone[:-1] &= ~(solid[1:] & inner[1:-1])
     hit[:-4] |= alone[:-4] & alone[2:-2] & alone[4:]
     return np.unique(np.searchsorted(offsets, np.flatnonzero(hit), "right") - 1)
 

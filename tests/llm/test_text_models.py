@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +62,18 @@ def test_disguised_words_are_restored(spark):
     assert restorer.restore("in 1999 we sailed") == "in 1999 we sailed"
 
 
+def test_signs_at_the_end_and_between_spaces_are_restored(spark):
+    """The spellings are made up for the test."""
+    corpus = spark.createDataFrame([("you stupid idiot and your dumb ass friends are morons and a moron says stop to a plan " * 50,)], "text string")
+    restorer = fit_restorer(corpus)
+    cases = {"you a$$": "you ass", "m0r0n$": "morons", "1 d 1 0 t": "idiot", "s t u p 1 d": "stupid", "s t u p i d!": "stupid!",
+             "Stop!": "Stop!", "1 2 3 4": "1 2 3 4", "a + a": "a + a", "idiot!!": "idiot!!", "1d10t!": "idiot!"}
+    assert {text: restorer.restore(text) for text in cases} == cases
+    hidden = ["you a$$", "1 d 1 0 t", "a $ $"]
+    assert restorer(pa.array(["plain words", *hidden])).to_pylist() == ["plain words", *map(restorer.restore, hidden)]
+    assert restorer.restore("a $ $") == "ass"
+
+
 def test_languages(spark):
     texts = {"en": "the weather is fine and the children are playing with the dog",
              "de": "das wetter ist schön und die kinder spielen mit dem hund", "fr": "le temps est beau et les enfants jouent avec le chien"}
