@@ -4,11 +4,13 @@ A passage counts as a test item if few edits turn one into the other. An item
 with a budget of k edits is cut into k + 1 pieces: k edits cannot touch them all,
 so at least one piece stands in the passage unchanged. One automaton finds the
 pieces of all items in a single pass over a text, and Myers' bit-parallel
-algorithm counts the edits around each hit.
+algorithm counts the edits around each hit. Short items must stand in the text
+unchanged, as whole words.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -20,8 +22,10 @@ from pyspark.sql import functions as F
 from tarmac.llm.shipping import ship_package
 
 EDIT_SHARE = 0.1
-SHORTEST = 40  # shorter items occur by chance and would mark clean documents
+EDITS_FROM = 40  # shorter items count word for word only: texts come near them by chance
 BLOCK_CHARS = 1_000_000
+#: A letter or digit of a script that sets words apart by spaces (not Thai, Lao, Burmese, Khmer, Chinese or Japanese).
+_IN_WORD = re.compile(r"[^\W\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\uabff\uf900-\ufaff\U00020000-\U0003ffff]")
 MATCHES = "array<struct<item_id:bigint,edits:int,passage:string>>"
 
 
@@ -68,7 +72,7 @@ class ItemFinder:
         return ItemFinder, (self.items, self.edit_share)
 
     def budget(self, item: str) -> int:
-        return int(len(item) * self.edit_share)
+        return int(len(item) * self.edit_share) if len(item) >= EDITS_FROM else 0
 
     @cached_property
     def pieces(self) -> ahocorasick.Automaton:
@@ -93,6 +97,10 @@ class ItemFinder:
         for end, places in self.pieces.iter(text):
             for index, piece_end in places:
                 item_id, item = self.items[index]
+                if len(item) < EDITS_FROM:
+                    if index not in best and self._whole_words(text, end + 1 - len(item), end + 1):
+                        best[index] = item_id, 0, item
+                    continue
                 budget = self.budget(item)
                 start = max(0, end + 1 - piece_end - budget)
                 stop = end + 1 + len(item) - piece_end + budget
@@ -104,6 +112,11 @@ class ItemFinder:
                     best[index] = item_id, edits, text[max(0, start + at - len(item)):start + at]
         return [best[index] for index in sorted(best)]
 
+    @staticmethod
+    def _whole_words(text: str, start: int, end: int) -> bool:
+        """Whether no word goes on over the start or the end of a passage."""
+        return not any(0 < at < len(text) and _IN_WORD.match(text[at - 1]) and _IN_WORD.match(text[at]) for at in (start, end))
+
     @staticmethod
     def _likely(item: str, window: str, budget: int) -> bool:
         """Of the item's runs of four letters, side by side, ``budget`` at most can be missing."""
@@ -121,7 +134,7 @@ def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]
     block, size = [], 0
     for row in items.where("text is not null").select("item_id", "text").toLocalIterator():
         text = plain(row["text"])
-        if len(text) >= SHORTEST:
+        if text:
             block.append((row["item_id"], text))
             size += len(text)
         if size >= block_chars:
@@ -135,8 +148,8 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, edit_share: float = EDI
     """A column for ``docs``: the test items that a row's text contains, with edits and passage.
 
     ``items`` has (item_id, text), and every text is held against all of them, block
-    by block. Null and empty texts contain none. Items that are null or shorter than
-    ``SHORTEST`` are never found.
+    by block. Null and empty texts contain none, and null and empty items are never
+    found. Items shorter than ``EDITS_FROM`` are found without edits only.
     """
     ship_package(docs.sparkSession)
 

@@ -108,11 +108,21 @@ def test_benchmark_items_are_found(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     items = spark.createDataFrame([(7, item), (8, None), (9, "oak"), (10, " ".join(draw.choices(WORDS, k=20)))], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]): r["edits"] for r in contaminated(docs, items).collect()}
-    assert set(found) == {(1, 7), (2, 7), (None, 7)} and found[1, 7] == 0 < found[2, 7]
-    assert {r["doc_id"] for r in without_benchmark(docs, items).collect()} == {3, 4, 5, 6}
+    oaks = {i for i, text in rows if "oak" in (text or "").lower().split()}
+    assert set(found) == {(1, 7), (2, 7), (None, 7)} | {(i, 9) for i in oaks} and found[1, 7] == 0 < found[2, 7]
+    assert {r["doc_id"] for r in without_benchmark(docs, items.where("item_id <> 9")).collect()} == {3, 4, 5, 6}
+    assert {r["doc_id"] for r in without_benchmark(docs, items).collect()} == {3, 4, 5, 6} - oaks
     assert without_benchmark(docs, items.limit(0)).count() == len(rows)
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    texts = ["He asked: What is  2+2? Nobody knew.", "what is 2+3?", "the capital of France", "the capital of Frances", "他问中国的首都是哪里吗"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "what is 2+2?"), (2, "Capital of France"), (3, "中国的首都是哪里"), (4, " ")], "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"], r["edits"]) for r in contaminated(docs, items).collect()} == {(0, 1, 0), (2, 2, 0), (4, 3, 0)}
+    assert {r["doc_id"] for r in without_benchmark(docs, items).collect()} == {1, 3}
+
+
 def test_mix_reaches_its_targets(docs):
     rows = mix_report(docs).collect()
     sizes = Counter()
