@@ -3,8 +3,9 @@
 Every paragraph earns points for its length and commas, less the share of its
 text that is links, and passes them up: all to its parent, half to the next
 ancestor, a third to the one after. The container with the most points is the
-article, or lies in it; sibling containers that score at least a fifth as high
-belong to it too. Navigation, adverts, forms and the like never earn points and
+article, or lies in it. Beside an <article>, siblings that score at least a fifth
+as high belong to it too; beside any other container, all siblings that are not
+mostly links. Navigation, adverts, forms and the like never earn points and
 are left out wherever they stand.
 """
 
@@ -129,6 +130,25 @@ class _Page:
             node = self.parents[node]
         return self.parents[node] if node else here
 
+    def _summed(self, values: list[int]) -> list[int]:
+        """For each element, the sum over it and all below it."""
+        out = list(values)
+        for node in range(len(out) - 1, 0, -1):
+            out[self.parents[node]] += out[node]
+        return out
+
+    def _mostly_text(self) -> list[bool]:
+        """Whether each element has text that is not mostly links; short paragraphs and headings may have few."""
+        size, linked = [0] * len(self.tags), [0] * len(self.tags)
+        for node, text in self.pieces:
+            if text and not self.aside[node]:
+                n = len(text.strip())
+                size[node] += n
+                linked[node] += n * self.links[node]
+        size, linked = self._summed(size), self._summed(linked)
+        short = [n < 80 and tag in _PARAGRAPH - {"div", "section", "article"} for n, tag in zip(size, self.tags)]
+        return [n > 0 and a <= n * (0.25 if s else 0.5) for n, a, s in zip(size, linked, short)]
+
     def points(self) -> list[float]:
         """The score of every element."""
         size, commas, linked = ([0] * len(self.tags) for _ in range(3))
@@ -157,9 +177,12 @@ class _Page:
             return ""
         best = self.articles[best] or best
         floor = max(points[best] / 5, 1e-9)
+        belongs = [p >= floor for p in points]
+        if not self.articles[best]:
+            belongs = [a or b for a, b in zip(belongs, self._mostly_text())]
         within = [False] * len(self.tags)
         for node in range(len(self.tags)):
-            sibling = node and best and self.parents[node] == self.parents[best] and points[node] >= floor
+            sibling = node and best and self.parents[node] == self.parents[best] and belongs[node]
             within[node] = node == best or bool(sibling) or node > 0 and within[self.parents[node]]
         blocks, block = [], []
         for node, text in [*self.pieces, (0, None)]:

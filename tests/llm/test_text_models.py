@@ -97,6 +97,16 @@ def test_page_text():
     assert main_text(None) == main_text("") == main_text("<nav>Home</nav>") == ""
 
 
+LONG = "".join(f"<p>Paragraph {i} is long enough, has a comma, and tells of the river.</p>" for i in range(10))
+
+
+def test_text_beside_the_body_is_kept():
+    page = (f"<body><main><h1>Title</h1><p>Lead</p><div>{LONG}</div><section><p>A short end.</p></section>"
+            "<div><a href='/a'>More news</a> <a href='/b'>Other news</a></div></main></body>")
+    blocks = main_text(page).split("\n\n")
+    assert blocks[:2] == ["Title", "Lead"] and blocks[-1] == "A short end." and len(blocks) == 13
+
+
 def test_pages_keep_their_columns(spark):
     pages = spark.createDataFrame([(1, PAGE, "x"), (2, None, "y"), (2, "<p" * 50_000, None)], "page_id long, html string, text string")
     out = extract_main_text(pages)
