@@ -5,8 +5,9 @@ text that is links, and passes them up: all to its parent, half to the next
 ancestor, a third to the one after. The container with the most points is the
 article, or lies in it. Beside an <article>, siblings that score at least a fifth
 as high belong to it too; beside any other container, all siblings that are not
-mostly links. Navigation, adverts, forms and the like never earn points and
-are left out wherever they stand.
+mostly links. Navigation, adverts and the like never earn points and are left out
+wherever they stand. Forms and elements that only their names mark as such are
+kept if they hold most of the page's paragraphs.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ _BLOCK = frozenset(
     "h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _PARAGRAPH = frozenset("p pre blockquote td li dd h1 h2 h3 h4 h5 h6 div section article".split())
-_LEFT_OUT = frozenset("head nav footer aside form fieldset button select dialog menu svg canvas object audio video".split())
+_FORMS = frozenset({"form", "fieldset"})
+_LEFT_OUT = frozenset("head nav footer aside button select dialog menu svg canvas object audio video".split())
 #: A start tag ends these open elements, up to the nearest list, table or container.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
          "th": {"td", "th"}, "option": {"option"}}
@@ -46,29 +48,48 @@ _ASIDE_WORDS = frozenset(
     "promo promoted related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 _COMMENT_WORDS = frozenset("comment comments replies reply".split())
+#: Words that say where such an element stands or what shape it has, as in "site-footer" or "sidebar-left".
+_PLACE_WORDS = frozenset(
+    "area articles bar block bottom box center column container footer global group header inner item items left links list main "
+    "outer page panel post posts primary right secondary section site top wrap wrapper".split()
+)
+#: Whether an element is kept, left out unless it holds most paragraphs (or nearly all, for comments), or always left out.
+_KEPT, _MARKED, _COMMENTS, _ALWAYS_OUT = range(4)
+_SHARE = {_MARKED: 0.5, _COMMENTS: 0.9}
+_PARAGRAPH_CHARS = 25  # shorter texts, such as the labels of a form, are no paragraphs
+
 
+def _names(value: str, marks: frozenset[str]) -> bool:
+    """Whether a class, id or role is one of ``marks``, alone or with words of place; "has-sidebar" is not."""
+    for name in value.split():
+        words = {w for w in re.split(r"[^a-z]+", name) if w}
+        if not marks.isdisjoint(words) and words <= _ASIDE_WORDS | _PLACE_WORDS:
+            return True
+    return False
 
-def _stands_aside(tag: str, attributes: str, in_article: bool) -> bool:
+
+def _standing(tag: str, attributes: str, in_article: bool) -> int:
     """Whether an element and all below it are left out."""
     if tag in _LEFT_OUT or tag == "header" and not in_article:
-        return True
+        return _ALWAYS_OUT
+    out = _MARKED if tag in _FORMS else _KEPT
     if not attributes or tag in ("html", "body", "main"):
-        return False
+        return out
     marks = _COMMENT_WORDS if tag == "article" else _ASIDE_WORDS
     for name, a, b, c in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), (a or b or c).lower()
-        if name in ("class", "id", "role") and not marks.isdisjoint(re.split(r"[^a-z0-9]+", value)):
-            return True
+        if name in ("class", "id", "role") and _names(value, marks):
+            out = max(out, _COMMENTS if _names(value, _COMMENT_WORDS) else _MARKED)
         if name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
-            return True
-    return re.search(r"(?:^|\s)hidden(?:\s|/|$)", _ATTRIBUTE.sub("", attributes).lower()) is not None
+            return _ALWAYS_OUT
+    return _ALWAYS_OUT if re.search(r"(?:^|\s)hidden(?:\s|/|$)", _ATTRIBUTE.sub("", attributes).lower()) else out
 
 
 class _Page:
     """The page's elements in order, each with its parent, and its text pieces in order."""
 
     def __init__(self, html: str):
-        self.tags, self.parents, self.aside, self.articles = [""], [0], [False], [0]
+        self.tags, self.parents, self.standing, self.articles = [""], [0], [_KEPT], [0]
         self.pieces: list[tuple[int, str | None]] = []  # (element, text); None ends a block
         self.links: list[bool] = [False]
         self.owners = [0]  # the nearest paragraph or container, for each element
@@ -92,6 +113,7 @@ class _Page:
                 self.pieces.append((here, None))
         if at < len(html):
             self.pieces.append((here, html[at:]))
+        self.aside = self._left_out()
 
     def _opened(self, here: int, tag: str, attributes: str) -> int:
         if tag in _BLOCK:
@@ -101,7 +123,7 @@ class _Page:
         new = len(self.tags)
         self.tags.append(tag)
         self.parents.append(here)
-        self.aside.append(self.aside[here] or _stands_aside(tag, attributes, self.articles[here] > 0))
+        self.standing.append(_standing(tag, attributes, self.articles[here] > 0))
         self.links.append(self.links[here] or tag == "a")
         self.owners.append(new if tag in _PARAGRAPH else self.owners[here])
         self.around.append(self.around[here] if tag in self.around[here] else self.around[here] | {tag})
@@ -130,6 +152,13 @@ class _Page:
             node = self.parents[node]
         return self.parents[node] if node else here
 
+    def _below(self, standing: tuple[int, ...]) -> list[bool]:
+        """Whether each element has one of ``standing`` or lies in one that has."""
+        out = [False] * len(self.tags)
+        for node in range(1, len(out)):
+            out[node] = out[self.parents[node]] or self.standing[node] in standing
+        return out
+
     def _summed(self, values: list[int]) -> list[int]:
         """For each element, the sum over it and all below it."""
         out = list(values)
@@ -137,6 +166,23 @@ class _Page:
             out[self.parents[node]] += out[node]
         return out
 
+    def _left_out(self) -> list[bool]:
+        """Whether each element is left out, once marked ones that hold most of the page's paragraphs are kept."""
+        if _MARKED in self.standing or _COMMENTS in self.standing:
+            hidden = self._below((_ALWAYS_OUT,))
+            size = [0] * len(self.tags)
+            for node, text in self.pieces:
+                if text and not hidden[node] and not self.links[node]:
+                    size[self.owners[node]] += len(text.strip())
+            held = self._summed([n if n >= _PARAGRAPH_CHARS else 0 for n in size])
+            marked = self._below((_MARKED, _COMMENTS, _ALWAYS_OUT))
+            # An article that stands outside all marked elements is the page's text, however long the others are.
+            if not any(tag == "article" and held[i] and not marked[i] for i, tag in enumerate(self.tags)):
+                for node, standing in enumerate(self.standing):
+                    if standing in _SHARE and held[node] > _SHARE[standing] * held[0]:
+                        self.standing[node] = _KEPT
+        return self._below((_MARKED, _COMMENTS, _ALWAYS_OUT))
+
     def _mostly_text(self) -> list[bool]:
         """Whether each element has text that is not mostly links; short paragraphs and headings may have few."""
         size, linked = [0] * len(self.tags), [0] * len(self.tags)

@@ -107,6 +107,14 @@ def test_text_beside_the_body_is_kept():
     assert blocks[:2] == ["Title", "Lead"] and blocks[-1] == "A short end." and len(blocks) == 13
 
 
+@pytest.mark.parametrize("around", ["<div class='content has-sidebar'>{}</div>", "<div class='elementor-widget-text-editor'>{}</div>",
+                                    "<form action='/'><div>{}</div></form>", "<div class='widget'>{}</div>"])
+def test_wrappers_with_most_of_the_text_are_kept(around):
+    page = "<body>" + around.format(LONG + "<div class='sidebar-left'><p>Not part of it, at all.</p></div>") + "<form>Your name</form></body>"
+    assert len(main_text(page).split("\n\n")) == 10
+    assert main_text("<form>Your name <input></form>") == ""
+
+
 def test_pages_keep_their_columns(spark):
     pages = spark.createDataFrame([(1, PAGE, "x"), (2, None, "y"), (2, "<p" * 50_000, None)], "page_id long, html string, text string")
     out = extract_main_text(pages)
