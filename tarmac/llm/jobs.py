@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import decontamination, exact_duplicates, html_text, language, mixing, near_duplicates, quality, sharding, toxicity, url_filter
+from tarmac.llm import (decontamination, exact_duplicates, filter_audit, html_text, language, mixing, near_duplicates,
+                        quality, sharding, toxicity, url_filter)
 from tarmac.sources.storage import fresh_path, write_table
 
 
@@ -91,3 +92,8 @@ def sharded_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
                            fresh_path(spark, "documents"))
     placed = sharding.assign_shards(numbered.select("row", "digest"), F.col("digest"), shards)
     return numbered.join(placed.select("row", "shard", "slot"), "row").select("doc.*", "shard", "slot")
+
+
+def filter_removals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each language, in every order they could run."""
+    return filter_audit.audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
