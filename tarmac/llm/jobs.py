@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import (decontamination, exact_duplicates, filter_audit, html_text, language, mixing, near_duplicates,
-                        quality, sharding, toxicity, url_filter)
+                        quality, repeated_passages, sharding, toxicity, url_filter)
 from tarmac.sources.storage import fresh_path, write_table
 
 
@@ -97,3 +97,9 @@ def sharded_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
 def filter_removals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What five text filters remove from each language, in every order they could run."""
     return filter_audit.audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document earlier documents have too, in passages of 50 bytes or more."""
+    cut = repeated_passages.remove_repeated_passages(_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
