@@ -3,8 +3,9 @@
 Sides and folds come from a hash of the row's identifying columns, not from
 ``randomSplit``: the assignment is the same however the rows are
 partitioned or ordered, needs no sort or shuffle, and a recomputed
-partition (after a lost executor) lands on the same side. Exact copies of a
-row draw the same number; any other two rows draw independently.
+partition (after a lost executor) lands on the same side. Rows that agree in
+the hashed columns draw the same number, so ``number_copies`` first tells exact
+copies apart; then every row draws independently.
 """
 
 from __future__ import annotations
@@ -16,14 +17,34 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.hashing import bucket, uniform
 
-# Columns identifying a prepared row for the draws.
+# Columns identifying a prepared row for the draws, beside the number of its copy.
 ROW_KEY = (
     "flight_id", "Year", "Month", "DayofMonth", "DayOfWeek", "CRSElapsedTime",
     "ArrDelay", "DepDelay", "Origin", "Dest", "Distance", "TaxiOut", "CRSArrMinutes",
 )
 
+COPY = "copy"
+
 DEFAULT_SEED = 42
 
+_COPIES_AT_ONCE = 256
+
+
+def number_copies(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``df`` with ``copy``: null, 1, 2, … for the exact copies of a row, in ``partitions`` even parts.
+
+    Copies are counted, first within each task, and made again from the counts, so no task
+    ever holds more than ``_COPIES_AT_ONCE`` of a row's copies, however often it is repeated. The first
+    copy has no number, because hashes pass over nulls: a row draws the same with or without copies.
+    Model fits can depend on how rows are dealt, so the parts come from ``spark.sql.shuffle.partitions``
+    unless given, and the round-robin deal is repeatable because Spark sorts rows before it.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    starts = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(_COPIES_AT_ONCE)))
+    dealt = counted.withColumn("_start", starts).repartition(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    numbers = F.sequence("_start", F.least(F.col("_start") + _COPIES_AT_ONCE, "_copies") - 1)
+    return dealt.withColumn(COPY, F.explode(numbers)).withColumn(COPY, F.nullif(COPY, F.lit(0))).drop("_copies", "_start")
+
 
 def with_side(df: DataFrame, train_fraction: float = 0.7, seed: int = DEFAULT_SEED,
               key: Sequence[str] = ROW_KEY, column: str = "side") -> DataFrame:

@@ -1,10 +1,12 @@
 """Grid search by k-fold cross-validation, selection, refit and evaluation.
 
 The training rows carry a precomputed fold column, so every grid point of
-every family is scored on the same folds. Per fold, all grid points are fitted
-on the rows outside the fold (several fits run at once, as ``CrossValidator``'s
-``parallelism`` does) and all their predictions on the fold are scored in a
-single aggregation job. Only per-fit metrics reach Spark's driver. Ranking, the
+every family is scored on the same folds. Least squares families are fitted
+and scored from sums that one pass gathers for all folds (``operators.moments``).
+For the others, all grid points are fitted per fold on the rows outside it
+(several fits run at once, as ``CrossValidator``'s ``parallelism`` does) and all
+their predictions on the fold are scored in a single aggregation job. Only
+per-fit metrics and these sums reach Spark's driver. Ranking, the
 best point per family and the selected family are small DataFrame queries
 over those metrics. The winners are then refitted on all training rows.
 """
@@ -21,13 +23,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.metrics import r2_expr
+from tarmac.operators import moments
 from tarmac.operators.families import Family, GridPoint
 from tarmac.sources.storage import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
-TREE_FAMILIES = ("random_forest", "gradient_boosted_trees", "decision_tree")
-
 FOLD_SCHEMA = "family string, grid_index int, fold int, fold_rows bigint, r2 double"
 POINT_SCHEMA = "family string, family_order int, grid_index int, params string"
 
@@ -55,6 +56,7 @@ class TuningResult:
     best_points: dict[str, GridPoint] = field(default_factory=dict)
     failures: list[FitFailure] = field(default_factory=list)
     fold_models: dict[tuple[str, int, int], Model] = field(default_factory=dict)
+    sums: dict[int, moments.Sums] = field(default_factory=dict)
 
     def joined(self, other: TuningResult) -> TuningResult:
         """Both results as one; their families must differ."""
@@ -93,9 +95,13 @@ def _bad(c: str):
 
 
 def grid_metrics(folds: DataFrame, points: DataFrame) -> DataFrame:
-    """Mean fold R² per grid point; null when any fold R² is null."""
+    """Mean fold R² per grid point; null when any fold R² is null.
+
+    Values are added in order of size, so that equal fits tie to the last digit.
+    """
+    total = F.aggregate(F.array_sort(F.collect_list("r2")), F.lit(0.0), lambda a, x: a + x)
     agg = folds.groupBy("family", "grid_index").agg(
-        F.when(F.count("r2") == F.count(F.lit(1)), F.avg("r2")).alias("mean_r2"))
+        F.when(F.count("r2") == F.count(F.lit(1)), total / F.count("r2")).alias("mean_r2"))
     return (points.join(agg, ["family", "grid_index"], "inner")
             .select("family", "grid_index", "params", "mean_r2"))
 
@@ -183,25 +189,29 @@ def cross_validate(train: DataFrame, families: list[Family], *, k: int = 5,
     """Score every grid point of ``families`` by k-fold R² on ``train``.
 
     ``train`` must hold the features, the label and ``fold_col`` in 0..k−1;
-    cache it before calling, since every fit reads it. With
+    cache it before calling, since every fit of a tree family reads it. With
     ``keep_fold_models`` the per-fold models are kept for inspection.
     """
     spark = train.sparkSession
     ensure_checkpoint_dir(spark)
-    tasks = _tasks(families)
+    solved = [f for f in families if moments.solvable(f)]
+    tasks = _tasks([f for f in families if f not in solved])
+    fold_rows: list[tuple] = []
+    kept: dict[tuple[str, int, int], Model] = {}
+    sums = moments.gather_sums(train, label, "features", fold_col) if solved else {}
+    for fam in solved:
+        for point, fold, n, r2, *fit in moments.fold_scores(sums, fam, k):
+            fold_rows.append((point.family, point.grid_index, fold, n, r2))
+            if keep_fold_models:
+                kept[(point.family, point.grid_index, fold)] = moments.as_model(fam, *fit)
     # All fits of all folds go to one pool, so no fold waits for another.
-    # Tree families go first: the longest fits start early and the short
-    # linear fits fill the gaps.
-    ordered = sorted(tasks, key=lambda t: t[0].name not in TREE_FAMILIES)
     fold_tasks = [(fam, point, pmap, train.filter(F.col(fold_col) != fold), fold)
-                  for fold in range(k) for fam, point, pmap in ordered]
+                  for fold in range(k) for fam, point, pmap in tasks]
     outcomes = _fit_all([t[:4] for t in fold_tasks], parallelism)
     # A grid point refused in any fold keeps its rows, with a null R².
     failures = {(point.family, point.grid_index): reason
                 for point, model, reason in outcomes if model is None}
-    fold_rows: list[tuple] = []
-    kept: dict[tuple[str, int, int], Model] = {}
-    for fold in range(k):
+    for fold in range(k if tasks else 0):
         held = train.filter(F.col(fold_col) == fold)
         fitted = []
         for (_, point, _, _, f), (_, model, _) in zip(fold_tasks, outcomes):
@@ -216,7 +226,7 @@ def cross_validate(train: DataFrame, families: list[Family], *, k: int = 5,
     folds = spark.createDataFrame(fold_rows, FOLD_SCHEMA)
     result = TuningResult(spark, families, folds, points_frame(spark, families),
                           failures=[FitFailure(f, g, r) for (f, g), r in failures.items()],
-                          fold_models=kept)
+                          fold_models=kept, sums=sums)
     if refit:
         refit_best(result, train, parallelism)
     return result
@@ -230,7 +240,11 @@ def refit_best(result: TuningResult, train: DataFrame, parallelism: int = 4) ->
         if fam.name not in best:
             continue
         for p, m in zip(fam.points, fam.param_maps()):
-            if p.grid_index == best[fam.name]:
+            if p.grid_index != best[fam.name]:
+                continue
+            if moments.solvable(fam):
+                result.refits[fam.name], result.best_points[fam.name] = moments.fit_point(moments.total_of(result.sums), fam, p), p
+            else:
                 tasks.append((fam, p, m, train))
     for point, model, _ in _fit_all(tasks, parallelism):
         if model is not None:

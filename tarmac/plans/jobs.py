@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.casting import cast_schema
 from tarmac.functions.derived import clock_minutes, distance_km
-from tarmac.operators import cleaning, reports
+from tarmac.operators import cleaning, moments, reports
 from tarmac.operators.assembly import (
     ALL_COLUMN_INPUTS,
     FEATURE_INPUTS,
@@ -410,6 +410,9 @@ def _fit_grid(spark: SparkSession, tables_dir: str, family: str):
     ensure_checkpoint_dir(spark)
     fam = families(grid_points(spark, tables_dir), [family], seed=SEED)[0]
     train = base.rows.filter(F.col("side") == "train")
+    if moments.solvable(fam):
+        sums = moments.total_of(moments.gather_sums(train, "ArrDelay", "features"))
+        return base, [(point, moments.fit_point(sums, fam, point)) for point in fam.points]
     fitted = []
     for point, pmap in zip(fam.points, fam.param_maps()):
         try:

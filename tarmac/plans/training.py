@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.metrics import r2_table
-from tarmac.operators.assembly import FEATURE_INPUTS, assemble, feature_layout
+from tarmac.operators.assembly import FEATURE_INPUTS, assemble, feature_layout, has_all_inputs
 from tarmac.operators.families import GridPoint, families
-from tarmac.operators.splits import DEFAULT_SEED, with_fold, with_side
+from tarmac.operators.splits import COPY, DEFAULT_SEED, ROW_KEY, number_copies, with_fold, with_side
 from tarmac.operators.tuning import TuningResult, cross_validate
 from tarmac.plans.preparation import Prepared, prepare
 
@@ -63,21 +63,12 @@ class TrainingRun:
 
 def training_rows(prepared: DataFrame, *, seed: int = DEFAULT_SEED, k: int = 5,
                   train_fraction: float = 0.7) -> DataFrame:
-    """Assembled trainable rows with ``side`` and ``fold``, spread over the cluster."""
-    rows = (assemble(prepared)
-            .transform(lambda d: with_side(d, train_fraction, seed))
-            .transform(lambda d: with_fold(d, k, seed)))
-    return spread(rows)
-
-
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """``df`` in ``partitions`` even parts (default: ``spark.sql.shuffle.partitions``).
-
-    Tree models depend on how their rows are dealt, so the number comes from the
-    settings at every size, not from the machine. The round-robin repartition is
-    even whatever the keys, and deterministic because Spark sorts rows before it.
-    """
-    return df.repartition(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    """Assembled trainable rows with ``side`` and ``fold``, spread over the cluster; copies of a row draw apart."""
+    key = (*ROW_KEY, COPY)
+    return (assemble(number_copies(prepared.filter(has_all_inputs(FEATURE_INPUTS))))
+            .transform(lambda d: with_side(d, train_fraction, seed, key))
+            .transform(lambda d: with_fold(d, k, seed, key))
+            .drop(COPY))
 
 
 def train_models(typed: DataFrame, grid: list[GridPoint], family_names: list[str] | None = None, *,

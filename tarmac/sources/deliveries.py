@@ -12,9 +12,14 @@ selections reach the scan.
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
-from multiprocessing.pool import ThreadPool
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,6 +79,44 @@ def _with_record_columns(df: DataFrame) -> DataFrame:
     return select_raw(df.withColumns({c: F.col(c).cast(t) for c, t in _RECORD_TYPES.items()}))
 
 
+# A task for every whole file, so that it can end after the first line.
+_FILE_A_TASK = {"spark.sql.files.maxPartitionBytes": str(1 << 50), "spark.sql.files.openCostInBytes": str(1 << 50)}
+
+
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """The session with other settings for a while."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def _first_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if len(batch):
+            yield batch.slice(0, 1)
+            return
+
+
+def files_by_header(spark: SparkSession, path: str | list[str]) -> dict[str, list[str]]:
+    """The files at ``path``, as paths to read them by, under their first lines; empty files are left out.
+
+    One job reads the beginnings of all files at once, however many there are.
+    """
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
+    with _settings(spark, _FILE_A_TASK):
+        found = lines.mapInArrow(_first_row, "value string, file string").toArrow().to_pylist()
+    files = defaultdict(list)
+    for row in found:
+        files[row["value"]].append(re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(row["file"])))
+    return files
+
+
 def read_deliveries(spark: SparkSession, path: str | list[str], multi_line: bool = False) -> DataFrame:
     """Read delivery CSV files (a file, a folder or a glob) as raw text rows.
 
@@ -83,15 +126,9 @@ def read_deliveries(spark: SparkSession, path: str | list[str], multi_line: bool
     of one task for each file however large it is.
     """
     reader = spark.read.options(**_READ_OPTIONS, multiLine=str(multi_line).lower())
-    whole = reader.csv(path)
-    files = whole.inputFiles()
-    with ThreadPool(8) as pool:
-        headers = pool.map(lambda file: tuple(reader.csv(file).columns), files)
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for file, header in zip(files, headers, strict=True):
-        by_header.setdefault(header, []).append(file)
+    by_header = files_by_header(spark, path)
     if len(by_header) < 2:
-        return _with_record_columns(whole)
+        return _with_record_columns(reader.csv(path))
     return reduce(DataFrame.unionByName, [_with_record_columns(reader.csv(group)) for group in by_header.values()])
 
 

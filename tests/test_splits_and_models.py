@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.metrics import r2_table
 from tarmac.operators.families import Family, GridPoint, families
-from tarmac.operators.splits import with_fold, with_side
+from tarmac.operators.splits import number_copies, with_fold, with_side
 from tarmac.operators.tuning import cross_validate
 
 
@@ -48,9 +48,21 @@ def test_folds_are_balanced_and_complete(flights):
     assert all(abs(c / total - 0.2) < 0.01 for c in counts.values())
 
 
-def test_copies_share_their_side(flights):
-    sides = with_side(flights, 0.7, 42, KEY).groupBy(*KEY).agg(F.countDistinct("side").alias("n"))
-    assert sides.filter("n > 1").count() == 0
+def test_copies_draw_apart(spark, flights):
+    """10,000 copies of one row split 70 to 30, and rows without copies keep their sides."""
+    hot = spark.createDataFrame([(-1, 3, 4, 5)], flights.schema).crossJoin(spark.range(10_000).drop("id")).unionByName(flights)
+    numbered = number_copies(hot, 7)
+    assert numbered.drop("copy").exceptAll(hot).isEmpty() and numbered.count() == hot.count()
+    sides = with_side(numbered, 0.7, 42, (*KEY, "copy"))
+    assert abs(sides.filter("flight_id = -1 and side = 'train'").count() / 10_000 - 0.7) < 0.02
+    folds = with_fold(numbered, 5, 42, (*KEY, "copy")).filter("flight_id = -1").groupBy("fold").count()
+    assert all(abs(r["count"] - 2000) < 200 for r in folds.collect())
+    again = with_side(number_copies(hot.repartition(13), 3), 0.7, 42, (*KEY, "copy"))
+    assert sides.drop("copy").exceptAll(again.drop("copy")).isEmpty()
+    alone = with_side(flights.dropDuplicates(), 0.7, 42, KEY)
+    assert alone.exceptAll(sides.drop("copy")).isEmpty()
+    most = numbered.filter("flight_id = -1").groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert most < 3000
 
 
 def closed_form(x, y, lam, alpha):
@@ -96,13 +108,15 @@ def test_tree_families_beat_the_mean_and_repeat(spark, flights):
 def test_selection_prefers_higher_mean_and_earlier_family_on_ties(spark, flights):
     rows = VectorAssembler(inputCols=["DepDelay", "TaxiOut"], outputCol="features").transform(
         with_fold(flights, 5, 42, KEY)).cache()
-    points = [GridPoint("linear", 1, 1, (("regParam", 0.01), ("elasticNetParam", 0.0)), 10, True),
+    points = [GridPoint("linear", 1, 1, (("regParam", 5.0), ("elasticNetParam", 0.0)), 10, True),
               GridPoint("linear", 1, 2, (("regParam", 0.01), ("elasticNetParam", 0.0)), 10, True),
+              GridPoint("linear", 1, 3, (("regParam", 0.01), ("elasticNetParam", 0.0)), 10, True),
               GridPoint("generalized_linear", 3, 1, (("regParam", 0.01),), 10, False)]
     result = cross_validate(rows, families(points, ["linear", "generalized_linear"]), k=5)
-    best = {r["family"]: r["grid_index"] for r in result.best_params().collect()}
-    assert best["linear"] == 1
-    assert result.selection().first()["family"] in ("linear", "generalized_linear")
+    best = {r["family"]: (r["grid_index"], r["mean_r2"]) for r in result.best_params().collect()}
+    assert best["linear"][0] == 2
+    assert best["linear"][1] == best["generalized_linear"][1]  # the same fit, so a tie
+    assert result.selection().first()["family"] == "linear"
     assert set(result.refits) == {"linear", "generalized_linear"}
     rows.unpersist()
 
