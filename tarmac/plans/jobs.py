@@ -19,6 +19,7 @@ import threading
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ from tarmac.plans.preparation import (
     prepare,
     typed_flights,
 )
-from tarmac.plans.promotion import retrain_and_promote
+from tarmac.plans.promotion import put_in_use, retrain_and_promote, save_model, shared_registry
 from tarmac.plans.training import TrainingRun, evaluate_selected, training_rows
 from tarmac.sources.csv_export import read_prepared_csv, write_prepared_csv
 from tarmac.sources.deliveries import read_raw_table
@@ -271,9 +272,11 @@ def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Completed flights with the four airport encoding columns."""
+    """Completed flights with the four airport encoding columns; the fitted encoder is put in use for other tables."""
     kept = _kept(spark, tables_dir)
     encoder = encoder_from_counts(category_counts(kept))
+    registry = shared_registry(spark, "airport_encoder")
+    put_in_use(spark, registry, save_model(PipelineModel(stages=encoder.scoring_stages()), registry))
     return vectors_as_arrays(encoder.transform(kept).select(
         "flight_id", "Origin", "Dest", "ArrDelay", "OriginIndex", "DestIndex", "OriginVec", "DestVec"))
 
@@ -483,8 +486,12 @@ def best_params(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def select_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The family whose best grid point ranks first."""
-    return training_run(spark, tables_dir).tuning.selection()
+    """The family whose best grid point ranks first; its refitted model is put in use with its airport encoders."""
+    run = training_run(spark, tables_dir)
+    if run.tuning.selected_family() in run.tuning.refits:  # none if a solver refused every grid point
+        registry = shared_registry(spark, "delay_model")
+        put_in_use(spark, registry, save_model(run.scoring_model(), registry))
+    return run.tuning.selection()
 
 
 def predict(spark: SparkSession, tables_dir: str) -> DataFrame:

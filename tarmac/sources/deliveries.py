@@ -97,9 +97,11 @@ def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 
 def _first_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if len(batch):
+    """The first line of a file. A short file is read to its end, since Spark then keeps the Python worker for the next."""
+    for number, batch in enumerate(batches):
+        if number == 0:
             yield batch.slice(0, 1)
+        elif number == 10:
             return
 
 

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import json
+import os
+import subprocess
+import sys
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -34,7 +39,7 @@ def test_generalized_linear_equals_ridge_linear(spark, sf001):
         assert np.allclose(a, b, rtol=1e-4, atol=1e-6)
 
 
-def test_summary_and_predictions_follow_the_selected_linear_fit(spark, sf001, rows):
+def test_summary_follows_the_selected_linear_fit(spark, sf001):
     summary = jobs.linear_model_summary(spark, sf001)
     best = jobs.best_params(spark, sf001).filter("family = 'linear'").first()["grid_index"]
     lin = coefficient_table(jobs.linear_regression(spark, sf001))
@@ -42,11 +47,48 @@ def test_summary_and_predictions_follow_the_selected_linear_fit(spark, sf001, ro
     for slot, c in got.items():
         assert c == pytest.approx(lin[(best, slot)], rel=1e-6, abs=1e-9)
     assert got.keys() == {s for g, s in lin if g == best}
-    if jobs.select_model(spark, sf001).first()["family"] == "linear":
-        w = np.array([got[s] for s in sorted(got) if s >= 0])
-        pred = {r["flight_id"]: r["prediction"] for r in jobs.predict(spark, sf001).limit(200).collect()}
-        for r in rows.filter(F.col("flight_id").isin(list(pred))).filter("side = 'test'").collect():
-            assert pred[r["flight_id"]] == pytest.approx(got[-1] + float(w @ r["features"].toArray()), rel=1e-9, abs=1e-6)
+
+
+NEW_SESSION = """
+import json, sys
+from pyspark.sql import SparkSession
+from tarmac.plans import jobs
+from tarmac.plans.promotion import model_in_use, shared_registry
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.checkpoint.dir", sys.argv[1]).getOrCreate()
+flights = jobs.departure_features(jobs.typed(spark, sys.argv[2])).where("flight_id % 50 = 0").dropDuplicates(["flight_id"])
+model, encoder = (model_in_use(spark, shared_registry(spark, kind)) for kind in ("delay_model", "airport_encoder"))
+scored = {r[0]: r[1] for r in model.transform(flights).select("flight_id", "prediction").collect()}
+codes = {r[0]: r[1] for r in encoder.transform(flights.where("Origin is not null and Dest is not null")).select("Origin", "OriginIndex").collect()}
+print("RESULT" + json.dumps([scored, codes]))
+"""
+
+
+def test_a_new_session_loads_the_selected_model_and_the_encoder(spark, sf001, rows):
+    """Its predictions are those of the predict job, whichever family was selected."""
+    jobs.select_model(spark, sf001)
+    encoded = {r[0]: r[1] for r in jobs.encode_airports(spark, sf001).select("Origin", "OriginIndex").distinct().collect()}
+    done = subprocess.run([sys.executable, "-c", NEW_SESSION, spark.conf.get("spark.checkpoint.dir"), sf001], capture_output=True, text=True, check=True,
+                          env={**os.environ, "PYTHONPATH": os.pathsep.join(sys.path)})
+    scored, codes = json.loads(done.stdout.split("RESULT")[1])
+    assert codes and all(encoded[code] == index for code, index in codes.items() if code in encoded)
+    once = rows.groupBy("flight_id").count().where("count = 1 and flight_id % 50 = 0")
+    predicted = {r["flight_id"]: r["prediction"] for r in jobs.predict(spark, sf001).join(once, "flight_id").collect()}
+    same = [scored[str(i)] == pytest.approx(p, rel=1e-9, abs=1e-6) for i, p in predicted.items() if str(i) in scored]
+    assert len(same) > 50 and np.mean(same) > 0.95  # a re-delivered flight can have other values
+
+
+def test_predictions_explain_the_test_rows(spark, sf001):
+    predicted = jobs.predict(spark, sf001)
+    reported = jobs.train_and_evaluate_delay_model(spark, sf001).first()
+    found = r2_table(predicted).first()
+    assert found["r2"] == pytest.approx(reported["test_r2"]) and found["r2"] > 0.5 and found["n_rows"] == reported["test_rows"]
+
+
+def test_forest_importances_name_what_delays_come_from(spark, sf001):
+    """They add up to 1, and the delay at departure says most about that at arrival."""
+    found = {r["feature"]: r["importance"] for r in jobs.forest_feature_importances(spark, sf001).collect()}
+    assert sum(found.values()) == pytest.approx(1) and max(found, key=found.get) == "DepDelay"
+    assert len(found) == len(jobs.feature_vector_layout(spark, sf001).collect())
 
 
 @pytest.mark.parametrize("family", ["random_forest", "decision_tree", "gradient_boosted_trees"])
