@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.shipping import ship_package
+from tarmac.sources.shipping import ship_package
 
 EDIT_SHARE = 0.1
 EDITS_FROM = 40  # shorter items count word for word only: texts come near them by chance

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.shipping import ship_package
+from tarmac.sources.shipping import ship_package
 
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"

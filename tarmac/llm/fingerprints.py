@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.shipping import ship_package
+from tarmac.sources.shipping import ship_package
 
 _BLOCK = 1 << 14  # shingles whose bits are unpacked at a time
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.shipping import ship_package
+from tarmac.sources.shipping import ship_package
 from tarmac.sources.storage import fresh_path, write_table
 
 BLOCK_ROWS = 8192  # rows of a block, unless MOST_BLOCKS would not hold the table

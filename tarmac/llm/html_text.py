@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.shipping import ship_package
+from tarmac.sources.shipping import ship_package
 
 _PIECE = re.compile(
     r"<!--.*?(?:-->|\Z)"

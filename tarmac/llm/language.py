@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.linear import held_out
-from tarmac.llm.shipping import ship_package
+from tarmac.sources.shipping import ship_package
 from tarmac.llm.tokens import text_blocks
 
 # Symbols: white space and control, digits, ASCII punctuation, a-z without case, each byte from 128 on.

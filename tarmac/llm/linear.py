@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.shipping import ship_package
+from tarmac.sources.shipping import ship_package
 from tarmac.llm.tokens import hashed_tokens, mix, text_blocks
 
 _PAIR = np.uint64(0xD6E8FEB86659FD93)

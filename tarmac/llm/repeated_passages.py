@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.shipping import ship_package
+from tarmac.sources.shipping import ship_package
 from tarmac.sources.storage import fresh_path, write_table
 
 _PIECE = 1 << 19  # bytes of a text that are named at once
