@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.families import Family, GridPoint
+from tarmac.sources.shipping import ship_package
 
 _PRODUCTS_AT_ONCE = 1 << 21
 
@@ -193,6 +194,7 @@ def gather_sums(rows: DataFrame, label: str, features: str, fold: str | None = N
     if first is None:
         return {}
     slots = first[0].size
+    ship_package(rows.sparkSession)
     slim = rows.select(F.unwrap_udt(features).alias("f"), F.col(label).cast("double").alias("label"), (F.col(fold) if fold else F.lit(0)).cast("int").alias("fold"))
     found = (slim.mapInArrow(_products(slots), "fold long, a long, b long, total double")
              .groupBy("fold", "a", "b").agg(F.sum("total").alias("total")).toPandas())

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.functions.casting import FEED_COLUMNS, RECORD_COLUMNS, lenient_int
+from tarmac.sources.shipping import ship_package
 
 _RECORD_TYPES = {
     "flight_id": T.LongType(),
@@ -110,6 +111,7 @@ def files_by_header(spark: SparkSession, path: str | list[str]) -> dict[str, lis
 
     One job reads the beginnings of all files at once, however many there are.
     """
+    ship_package(spark)
     lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
     with _settings(spark, _FILE_A_TASK):
         found = lines.mapInArrow(_first_row, "value string, file string").toArrow().to_pylist()
