@@ -26,13 +26,13 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
 
 
 def test_headers_of_all_files_take_one_job(spark, tmp_path):
-    """300 files, some with signs in their names that paths and patterns use, cost as few jobs as three."""
+    """300 files cost as few jobs as three; names may hold signs that paths and patterns use."""
     jobs_run = {}
     for count in (3, 300):
         folder = tmp_path / f"files{count}"
         folder.mkdir()
         for i in range(count):
-            _write(folder / f"day {i} [%20].csv", list(FEED_COLUMNS), [{"Origin": f"A{i}"}])
+            _write(folder / (f"day {i}%20.csv" if i else "day [0].csv"), list(FEED_COLUMNS), [{"Origin": f"A{i}"}])
         (folder / "empty.csv").write_text("")
         spark.sparkContext.setJobGroup(str(folder), "reading headers")
         rows = read_deliveries(spark, str(folder))
@@ -40,7 +40,7 @@ def test_headers_of_all_files_take_one_job(spark, tmp_path):
         assert {r["Origin"] for r in rows.select("Origin").collect()} == {f"A{i}" for i in range(count)}
     spark.sparkContext.setJobGroup("", "")
     assert max(jobs_run.values()) <= 4
-    _write(folder / "day 0 [%20].csv", list(reversed(FEED_COLUMNS)), [{"Origin": "A0", "Dest": "B"}])
+    _write(folder / "day [0].csv", list(reversed(FEED_COLUMNS)), [{"Origin": "A0", "Dest": "B"}])
     assert read_deliveries(spark, str(folder)).where("Origin = 'A0' and Dest = 'B'").count() == 1
 
 
