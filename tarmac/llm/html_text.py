@@ -4,8 +4,9 @@ Every paragraph earns points for its length and commas, less the share of its
 text that is links, and passes them up: all to its parent, half to the next
 ancestor, a third to the one after. The container with the most points is the
 article, or lies in it. Beside an <article>, siblings that score at least a fifth
-as high belong to it too; beside any other container, all siblings that are not
-mostly links. Navigation, adverts and the like never earn points and are left out
+as high belong to it too. Elsewhere the article reaches up to the element that all
+containers with paragraphs worth a fifth of the best one's share, and takes in what
+stands beside them there, unless it is mostly links. Navigation, adverts and the like never earn points and are left out
 wherever they stand. Forms and elements that only their names mark as such are
 kept if they hold most of the page's paragraphs.
 """
@@ -13,6 +14,8 @@ kept if they hold most of the page's paragraphs.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from html import unescape
 
 import pyarrow as pa
@@ -85,6 +88,12 @@ def _standing(tag: str, attributes: str, in_article: bool) -> int:
     return _ALWAYS_OUT if re.search(r"(?:^|\s)hidden(?:\s|/|$)", _ATTRIBUTE.sub("", attributes).lower()) else out
 
 
+def _kinds(tag: str) -> list[str]:
+    """The tag and the kinds of elements it counts among, as keys of the open elements."""
+    scopes = ["*scope"] if tag in ("div", "section") else ["*scope", "*list scope"]
+    return [tag, *(["*block"] if tag in _BLOCK else []), *(scopes if tag in _SCOPE else [])]
+
+
 class _Page:
     """The page's elements in order, each with its parent, and its text pieces in order."""
 
@@ -93,7 +102,7 @@ class _Page:
         self.pieces: list[tuple[int, str | None]] = []  # (element, text); None ends a block
         self.links: list[bool] = [False]
         self.owners = [0]  # the nearest paragraph or container, for each element
-        self.around: list[frozenset[str]] = [frozenset()]  # tags of each element and those that hold it
+        self.open: dict[str, list[int]] = defaultdict(list)  # open elements by tag and kind, outermost first
         at, here = 0, 0
         for found in _PIECE.finditer(html):
             if found.start() > at:
@@ -117,40 +126,42 @@ class _Page:
 
     def _opened(self, here: int, tag: str, attributes: str) -> int:
         if tag in _BLOCK:
-            here = self._left(here, {"p"}, _SCOPE)
+            here = self._left(here, {"p"}, "*scope")
         if tag in _ENDS:
-            here = self._left(here, _ENDS[tag], _SCOPE - {"div", "section"})
+            here = self._left(here, _ENDS[tag], "*list scope")
         new = len(self.tags)
         self.tags.append(tag)
         self.parents.append(here)
         self.standing.append(_standing(tag, attributes, self.articles[here] > 0))
         self.links.append(self.links[here] or tag == "a")
         self.owners.append(new if tag in _PARAGRAPH else self.owners[here])
-        self.around.append(self.around[here] if tag in self.around[here] else self.around[here] | {tag})
+        for kind in _kinds(tag):
+            self.open[kind].append(new)
         self.articles.append(self.articles[here] or (new if tag == "article" else 0))
         return new
 
-    def _left(self, here: int, tags: set[str], scope: frozenset[str]) -> int:
-        """The parent of the outermost open element of ``tags`` within the scope, or ``here``."""
-        if tags.isdisjoint(self.around[here]):
-            return here
-        out, node = here, here
-        while node and self.tags[node] not in scope:
-            if self.tags[node] in tags:
-                out = self.parents[node]
-            node = self.parents[node]
-        return out
+    def _left(self, here: int, tags: set[str], scope: str) -> int:
+        """Leaves the outermost open element of ``tags`` within the innermost one of the scope."""
+        floor = self.open[scope][-1] if self.open[scope] else 0
+        inner = [nodes[at] for nodes in (self.open[t] for t in tags) if (at := bisect_right(nodes, floor)) < len(nodes)]
+        return self._climbed(here, self.parents[min(inner)]) if inner else here
 
     def _closed(self, here: int, tag: str) -> int:
-        """Where an end tag leads; one that nothing opened is passed over."""
-        if tag not in self.around[here]:
+        """Where an end tag leads; one that nothing opened, or that would end a block around it, is passed over."""
+        if not self.open[tag]:
+            return here
+        node = self.open[tag][-1]
+        if tag not in _BLOCK and self.open["*block"] and self.open["*block"][-1] > node:
             return here
-        node = here
-        while node and self.tags[node] != tag:
-            if tag not in _BLOCK and self.tags[node] in _BLOCK:
-                return here
-            node = self.parents[node]
-        return self.parents[node] if node else here
+        return self._climbed(here, self.parents[node])
+
+    def _climbed(self, here: int, above: int) -> int:
+        """``above``, with the elements up to it closed."""
+        while here != above:
+            for kind in _kinds(self.tags[here]):
+                self.open[kind].pop()
+            here = self.parents[here]
+        return above
 
     def _below(self, standing: tuple[int, ...]) -> list[bool]:
         """Whether each element has one of ``standing`` or lies in one that has."""
@@ -195,8 +206,8 @@ class _Page:
         short = [n < 80 and tag in _PARAGRAPH - {"div", "section", "article"} for n, tag in zip(size, self.tags)]
         return [n > 0 and a <= n * (0.25 if s else 0.5) for n, a, s in zip(size, linked, short)]
 
-    def points(self) -> list[float]:
-        """The score of every element."""
+    def points(self) -> tuple[list[float], list[float]]:
+        """The score of every element, and the part of it that comes from its own paragraphs."""
         size, commas, linked = ([0] * len(self.tags) for _ in range(3))
         for node, text in self.pieces:
             if text and not self.aside[node] and (n := len(text.strip())):
@@ -204,32 +215,50 @@ class _Page:
                 size[owner] += n
                 commas[owner] += text.count(",")
                 linked[owner] += n * self.links[node]
-        out = [0.0] * len(self.tags)
+        out, direct = [0.0] * len(self.tags), [0.0] * len(self.tags)
         for node, n in enumerate(size):
             if n:
                 own = (1 + commas[node] + min(n / 100, 3)) * (1 - linked[node] / n)
                 above = node if self.tags[node] in ("div", "section", "article") else self.parents[node]
+                direct[above] += own
                 for level in (1, 2, 3):
                     out[above] += own / level
                     if not above:
                         break
                     above = self.parents[above]
-        return out
+        return out, direct
+
+    def _spread(self, direct: list[float], best: int) -> list[bool]:
+        """Whether each element belongs to an article that stands in several containers."""
+        least = max(direct) / 5
+        rich = [d >= least > 0 for d in direct]
+        rich[best] = True
+        holds = self._summed([int(r) for r in rich])
+        whole = max(node for node, n in enumerate(holds) if n == holds[0])  # the innermost element with all of them
+        if whole == best:
+            whole = self.parents[best]
+        text = self._mostly_text()
+        within = [False] * len(self.tags)
+        for node in range(len(self.tags)):
+            above = self.parents[node]
+            # Inside a rich container everything counts; beside one, what is not mostly links.
+            within[node] = node == whole or node > 0 and within[above] and (rich[above] and above != whole or holds[node] > 0 or text[node])
+        return within
 
     def main_text(self) -> str:
-        points = self.points()
+        points, direct = self.points()
         best = max(range(len(points)), key=lambda i: points[i])
         if not points[best] and not any(t and t.strip() and not self.aside[n] for n, t in self.pieces):
             return ""
         best = self.articles[best] or best
-        floor = max(points[best] / 5, 1e-9)
-        belongs = [p >= floor for p in points]
-        if not self.articles[best]:
-            belongs = [a or b for a, b in zip(belongs, self._mostly_text())]
-        within = [False] * len(self.tags)
-        for node in range(len(self.tags)):
-            sibling = node and best and self.parents[node] == self.parents[best] and belongs[node]
-            within[node] = node == best or bool(sibling) or node > 0 and within[self.parents[node]]
+        if self.articles[best]:
+            floor = max(points[best] / 5, 1e-9)
+            within = [False] * len(self.tags)
+            for node in range(len(self.tags)):
+                sibling = node and self.parents[node] == self.parents[best] and points[node] >= floor
+                within[node] = node == best or bool(sibling) or node > 0 and within[self.parents[node]]
+        else:
+            within = self._spread(direct, best)
         blocks, block = [], []
         for node, text in [*self.pieces, (0, None)]:
             if text is None:
