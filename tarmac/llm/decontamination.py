@@ -92,7 +92,7 @@ class ItemFinder:
     def find(self, text: str) -> list[tuple[int, int, str]]:
         """(item id, edits, passage) for each item within its budget: the passage with the fewest edits."""
         text = plain(text)
-        checked: dict[int, int] = {}  # item: how far the text is checked for it
+        checked: dict[int, tuple[int, int]] = {}  # item: the part of the text last held against it
         best: dict[int, tuple[int, int, str]] = {}
         for end, places in self.pieces.iter(text):
             for index, piece_end in places:
@@ -104,9 +104,12 @@ class ItemFinder:
                 budget = self.budget(item)
                 start = max(0, end + 1 - piece_end - budget)
                 stop = end + 1 + len(item) - piece_end + budget
-                if stop <= checked.get(index, 0) or not self._likely(item, text[start:stop], budget):
+                before = checked.get(index, (0, 0))
+                if before[0] <= start and stop <= before[1]:
+                    continue
+                checked[index] = start, stop
+                if not self._likely(item, text[start:stop], budget):
                     continue
-                checked[index] = stop
                 edits, at = fewest_edits(item, text[start:stop])
                 if edits <= budget and (index not in best or edits < best[index][1]):
                     best[index] = item_id, edits, text[max(0, start + at - len(item)):start + at]
@@ -130,7 +133,7 @@ class ItemFinder:
 
 
 def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:
-    """The items in blocks of bounded size, so that no more than one block's automaton is built at a time."""
+    """The items in blocks of bounded size, each of which becomes a broadcast of its own."""
     block, size = [], 0
     for row in items.where("text is not null").select("item_id", "text").toLocalIterator():
         text = plain(row["text"])
