@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tarmac.sources.storage import fresh_path, write_table
 
 MOST_COPIES = 3
+_SIZES_AT_ONCE = 256
 WEIGHTS = (5.0, 2.0, 1.0)
 _WORD = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
 
@@ -88,11 +89,12 @@ def balanced_rates(classes: DataFrame, targets: DataFrame, tolerance: float = 1e
 def _whole_copies(classes: DataFrame) -> DataFrame:
     """(key, size, copies): copies of all documents of a size together, from (key, size, n, rate).
 
-    A source has at most as many sizes as its longest document has words, so its
-    list of sizes stays small whatever the number of documents.
+    A source's list of sizes stays small whatever the number of documents: k different
+    sizes take k * k / 2 words at least. It is worked off in blocks, because Spark copies
+    an array to add to it.
     """
     sizes = F.reverse(F.array_sort(F.collect_list(F.struct("size", "n", "rate"))))
-    start = F.struct(F.lit(0.0).alias("due"), F.array().cast("array<struct<size:bigint,copies:bigint>>").alias("out"))
+    none = F.array().cast("array<struct<size:bigint,copies:bigint>>")
 
     def add(state: Column, x: Column) -> Column:
         due = state["due"] + x["n"] * x["rate"] * x["size"]
@@ -100,8 +102,14 @@ def _whole_copies(classes: DataFrame) -> DataFrame:
         return F.struct((due - copies * x["size"]).alias("due"),
                         F.array_append(state["out"], F.struct(x["size"].alias("size"), copies.alias("copies"))).alias("out"))
 
-    out = F.aggregate(sizes, start, add)["out"]
-    return classes.where("size > 0").groupBy("key").agg(out.alias("out")).select("key", F.inline("out"))
+    def add_block(state: Column, block: Column) -> Column:
+        done = F.aggregate(block, F.struct(state["due"].alias("due"), none.alias("out")), add)
+        return F.transform(F.array(done), lambda d: F.struct(d["due"].alias("due"), F.array_append(state["out"], d["out"]).alias("out")))[0]
+
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size("sizes") - 1) / _SIZES_AT_ONCE).cast("int")), lambda i: F.slice("sizes", i * _SIZES_AT_ONCE + 1, F.lit(_SIZES_AT_ONCE)))
+    start = F.struct(F.lit(0.0).alias("due"), F.array().cast("array<array<struct<size:bigint,copies:bigint>>>").alias("out"))
+    listed = classes.where("size > 0").groupBy("key").agg(sizes.alias("sizes"))
+    return listed.select("key", F.explode(F.aggregate(blocks, start, add_block)["out"]).alias("out")).select("key", F.inline("out"))
 
 
 def _cutoffs(rows: DataFrame, classes: DataFrame) -> DataFrame:
