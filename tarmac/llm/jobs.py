@@ -52,8 +52,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def equal_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document stays for every group of equal texts, after following the files as a stream."""
     docs = _table(spark, tables_dir, "documents")
-    # The pattern lets a stream read a table that is one file as well as one that is a folder.
-    arrivals = spark.readStream.schema(docs.schema).parquet(f"{tables_dir}/documents.parquet*")
+    # As a pattern, the path lets a stream read a table that is one file as well as one that is a folder.
+    arrivals = spark.readStream.schema(docs.schema).parquet(f"{tables_dir}/documents.parque[t]")
     index = fresh_path(spark, "text_index")
     exact_duplicates.follow_texts(arrivals, fresh_path(spark, "text_stream"), index)
     found = exact_duplicates.find_duplicates(docs, spark.read.parquet(index))

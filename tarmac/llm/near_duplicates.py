@@ -132,10 +132,10 @@ def keep_one_of_each_group(docs: DataFrame, length: int = 4) -> DataFrame:
     that tells repeated rows apart.
     """
     spark = docs.sparkSession
-    numbered = with_fingerprint(docs, length, "_simhash").withColumn("_row", F.monotonically_increasing_id())
-    numbered = write_table(numbered, fresh_path(spark, "simhash"))
-    slim = numbered.select(F.col("_simhash").alias("simhash"), F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("rank"))
+    whole = with_fingerprint(docs.select(F.struct("*").alias("doc"), "doc_id", "text"), length).drop("text")
+    numbered = write_table(whole.withColumn("row", F.monotonically_increasing_id()), fresh_path(spark, "simhash"))
+    slim = numbered.select("simhash", F.struct(F.col("doc_id").isNull(), "doc_id", "row").alias("rank"))
     each = _with_component(slim.groupBy("simhash").agg(F.min("rank").alias("rank")))
-    kept = each.groupBy("component").agg(F.min("rank").alias("rank")).select(F.col("rank._row").alias("_row"))
-    dropped = write_table(slim.select("rank._row").join(kept, "_row", "left_anti"), fresh_path(spark, "copies"))
-    return numbered.join(dropped, "_row", "left_anti").select(*docs.columns)
+    kept = each.groupBy("component").agg(F.min("rank").alias("rank")).select(F.col("rank.row").alias("row"))
+    dropped = write_table(slim.select("rank.row").join(kept, "row", "left_anti"), fresh_path(spark, "copies"))
+    return numbered.join(dropped, "row", "left_anti").select("doc.*")

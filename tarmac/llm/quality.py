@@ -32,5 +32,5 @@ def score_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) ->
 
 def keep_good(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> DataFrame:
     """The rows of ``docs`` predicted good, with their own columns."""
-    kept = with_score(docs.withColumn("_quality", F.lit(0.0)), fit_quality(docs, labels, max_rows), "_quality")
-    return kept.where(F.col("_quality") >= KEEP_FROM).select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("row"), "doc_id", "text")  # so that no column of a caller is touched
+    return with_score(whole, fit_quality(docs, labels, max_rows)).where(F.col("score") >= KEEP_FROM).select("row.*")

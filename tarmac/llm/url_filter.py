@@ -107,7 +107,7 @@ def judge_urls(urls: DataFrame, rules: tuple[Rule, ...] = RULES, max_rows: int =
     Columns of these names are replaced.
     """
     spark = urls.sparkSession
-    row = F.struct(*[F.col(f"`{c}`") for c in urls.columns if c not in ("host", "path", "rule", "verdict")])
+    row = F.struct(*[F.col(f"`{c}`") for c in urls.columns if c.lower() not in ("host", "path", "rule", "verdict")])
     known = with_rule(with_host_and_path(urls.select(row.alias("row"), "url")), rules)
     known = write_table(with_features(known), fresh_path(spark, "urls"))
     statistics = write_table(suffix_statistics(known), fresh_path(spark, "suffixes"))

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.llm import exact_duplicates, near_duplicates
-from tarmac.llm.decontamination import contaminated, fewest_edits, without_benchmark
-from tarmac.llm.mixing import mix_report, mixed
+from tarmac.llm import exact_duplicates, jobs, near_duplicates
+from tarmac.llm.decontamination import ItemFinder, contaminated, fewest_edits, without_benchmark
+from tarmac.llm.mixing import _whole_copies, mix_report, mixed
 from tarmac.llm.sharding import assign_shards
 from tarmac.llm.url_filter import judge_urls
 
@@ -115,6 +116,52 @@ def test_benchmark_items_are_found(spark):
     assert without_benchmark(docs, items.limit(0)).count() == len(rows)
 
 
+def test_no_window_of_repetitive_texts_is_skipped():
+    """Every item within its budget of edits is found, as a plain search over the whole text finds it."""
+    draw, found = random.Random(11), 0
+    for _ in range(150):
+        items = [(i, "".join(draw.choices("ab", k=draw.randint(40, 60)))) for i in range(8)]
+        text = ""
+        for _, item in draw.choices(items, k=4):
+            letters = list(item)
+            for _ in range(draw.randint(0, 8)):
+                letters[draw.randrange(len(letters))] = draw.choice(["a", "b", "", "ab"])
+            text += "".join(letters) + "".join(draw.choices("ab", k=draw.randint(0, 20)))
+        finder = ItemFinder(items)
+        expected = {i: edits for i, item in items if (edits := _plain_edits(item, text)) <= finder.budget(item)}
+        assert {i: edits for i, edits, _ in finder.find(text)} == expected
+        found += len(expected)
+    assert found > 300
+
+
+def test_many_sizes_in_one_source(spark):
+    """200,000 different sizes of one source are rounded in seconds, and the words come out even."""
+    classes = spark.range(1, 200_001).select(F.lit("=a").alias("key"), F.col("id").alias("size"), F.lit(1).cast("long").alias("n"),
+                                             (F.lit(0.5) + F.col("id") % 7 / 10).alias("rate"))
+    start = time.monotonic()
+    got = _whole_copies(classes).join(classes, ["key", "size"]).agg(
+        F.count("*").alias("sizes"), F.sum(F.col("copies") * F.col("size")).alias("taken"), F.sum(F.col("rate") * F.col("size")).alias("due"),
+        F.max("copies").alias("most")).first()
+    assert got["sizes"] == 200_000 and abs(got["taken"] - got["due"]) <= 1 and got["most"] <= 3
+    assert time.monotonic() - start < 60
+
+
+def test_columns_of_the_caller_stay(spark):
+    rows = [(i, f"text number {i % 5} of several words in a row", "x", i, "y") for i in range(20)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "simhash", "row", "a.b"])
+    kept = near_duplicates.keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns and {tuple(r) for r in kept.collect()} <= set(rows)
+    urls = spark.createDataFrame([(1, "https://a.example.com/en/", "mine")], "page_id long, url string, Verdict string")
+    assert judge_urls(urls).select("verdict").first()[0] == "block"
+
+
+def test_equal_texts_reads_the_given_table_only(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.write.parquet(f"{tmp_path}/documents.parquet_old")
+    kept = jobs.equal_texts(spark, str(tmp_path)).where("kept").count()
+    assert kept == len({re.sub(r"[\x20\x09-\x0D]+", " ", r["text"] or "") for r in docs.collect()})
+
+
 def test_short_benchmark_items_are_found_word_for_word(spark):
     texts = ["He asked: What is  2+2? Nobody knew.", "what is 2+3?", "the capital of France", "the capital of Frances", "他问中国的首都是哪里吗"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -107,6 +109,24 @@ def test_text_beside_the_body_is_kept():
     assert blocks[:2] == ["Title", "Lead"] and blocks[-1] == "A short end." and len(blocks) == 13
 
 
+def test_articles_in_several_containers_are_whole():
+    """Sections with wrappers of their own, and columns; lists of links beside them stay out."""
+    parts = "".join(f"<section><h2>Part {k}</h2><div class='container'>{LONG}</div></section>" for k in range(3))
+    links = "<ul><li><a href='/a'>One link</a></li><li><a href='/b'>Two links</a></li></ul>"
+    blocks = main_text(f"<body><div>{links}</div><main>{parts}{links}</main><div>{links}</div></body>").split("\n\n")
+    assert len(blocks) == 33 and not any("link" in b for b in blocks)
+    columns = f"<div class='row'><div><div>{LONG}</div></div><div><div>{LONG}</div></div></div>"
+    assert len(main_text(f"<body>{links}{columns}</body>").split("\n\n")) == 20
+
+
+@pytest.mark.parametrize("page", ["<p>x</p>" + "</b></div></span>" * 60_000, "".join(f"<x{i}>" for i in range(100_000)) + "text",
+                                  "<div><b><div>" + "<span>" * 60_000 + "</b>" * 60_000 + "x", "<p><div>" + "<span>" * 30_000 + "<li>x" * 60_000])
+def test_time_grows_with_the_page_only(page):
+    start = time.process_time()
+    assert main_text(page)
+    assert time.process_time() - start < 10
+
+
 @pytest.mark.parametrize("around", ["<div class='content has-sidebar'>{}</div>", "<div class='elementor-widget-text-editor'>{}</div>",
                                     "<form action='/'><div>{}</div></form>", "<div class='widget'>{}</div>"])
 def test_wrappers_with_most_of_the_text_are_kept(around):
@@ -120,3 +140,12 @@ def test_pages_keep_their_columns(spark):
     out = extract_main_text(pages)
     assert out.columns == ["page_id", "text", "n_chars"]
     assert out.where("n_chars <> length(text)").count() == 0 and out.count() == 3
+
+
+def test_quality_filter_keeps_the_columns_of_the_caller(spark):
+    rows = [(i, "good words in a row " * 5 if i % 2 else "bad spam now " * 5, 0.5, i) for i in range(60)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "score", "a.b"])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    kept = keep_good(docs, labels)
+    assert kept.columns == docs.columns
+    assert {tuple(r) for r in kept.collect()} == {r for r in rows if r[0] % 2}
