@@ -90,6 +90,7 @@ def assign_shards(rows: DataFrame, link: Column, shards: int = 16, rounds: int =
     placed = placed.withColumn("link", F.when(F.col("link").isNull(), F.col("draw")).otherwise(F.xxhash64("link")))
     placed = write_table(placed.withColumn("shard", (_draw("draw") % shards).cast("int")), fresh_path(spark, "rows"))
     several = placed.groupBy("link").agg((F.count("*") > 1).alias("linked")).where("linked")
+    several = write_table(several, fresh_path(spark, "links"))  # read back, so that Spark can split the rows of a frequent link
     placed = write_table(placed.join(several, "link", "left"), fresh_path(spark, "rows"))
     total = placed.count()
     linked = _propagated(placed.where("linked"), shards, total // shards, rounds)
