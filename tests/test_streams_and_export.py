@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.operators.reports import explore, total_delay
+from tarmac.plans.flight_store import apply_deliveries, create_flight_store, current_flights, stored_flights
 from tarmac.plans.preparation import prepare, typed_flights
 from tarmac.sources.csv_export import read_prepared_csv, write_prepared_csv
 from tarmac.sources.deliveries import RAW_SCHEMA, read_deliveries, write_deliveries
@@ -77,12 +78,21 @@ def test_monthly_totals_restate_past_months(spark, scratch, files):
 
 
 def test_ingest_stream_takes_each_file_once(spark, scratch, files):
-    ckpt, sink = f"{scratch}/ckpt", f"{scratch}/typed"
-    ingest_stream(spark, f"{files}/*", ckpt, sink)
-    ingest_stream(spark, f"{files}/*", ckpt, sink)          # nothing new: no duplicates
+    """Also beside a batch load into the same store, and when a batch is repeated after a stop."""
+    ckpt, store = f"{scratch}/ckpt", f"{scratch}/store"
+    create_flight_store(all_rows(spark, files), store)
+    apply_deliveries(all_rows(spark, files).where("Month = 1"), store)
+    by_batch = stored_flights(spark, store).count()
+    assert by_batch > 0
+    ingest_stream(spark, f"{files}/*", ckpt, store, max_files_per_trigger=1)
+    ingest_stream(spark, f"{files}/*", ckpt, store)          # nothing new: no duplicates
     drop_file(spark, files, 3, 30, 200)
-    ingest_stream(spark, f"{files}/*", ckpt, sink)
-    assert same_rows(spark.read.parquet(sink), all_rows(spark, files))
+    ingest_stream(spark, f"{files}/*", ckpt, store)
+    last = max(int(r["load"].split("-")[2]) for r in spark.read.parquet(f"{store}/log").where("load like 'stream-%'").select("load").collect())
+    name = spark.read.parquet(f"{store}/log").where(f"load like 'stream-%-{last}-%'").first()["load"].rsplit("-", 1)[0]
+    apply_deliveries(all_rows(spark, files), store, name)
+    assert same_rows(stored_flights(spark, store), all_rows(spark, files).unionByName(all_rows(spark, files).where("Month = 1")))
+    assert same_rows(current_flights(spark, store).select("flight_id"), all_rows(spark, files).select("flight_id").distinct())
 
 
 def test_csv_export_reads_back(spark, scratch, files):
