@@ -1,15 +1,14 @@
 """Removes passages that an earlier document has too, found by distributed prefix doubling.
 
-The positions of all texts are told apart by ever longer strings starting at them. Every round
-takes the name of the string at a position and that of the string at a growing offset further on;
-Spark brings equal pairs together, and the pair becomes the name of the longer string. Positions
-whose string occurs in one document only drop out; the others go on until their strings are long
-enough to decide every window up to the next position.
-
-Not every byte needs a position of its own. The first names are of strings of ``CORE`` bytes, and
-of these only the least name in any window of ``length`` bytes takes part: equal windows have equal
-least names at equal places. What the rounds leave open, the windows around the ends of shared
-passages, is compared window by window, so that results are exact.
+Strings are told apart by names that double in length. Inside a text the names of strings of 1, 2,
+4, … bytes give those of ``core`` bytes at every place. Spark then sorts pairs of names, that of a
+string of ``core`` bytes and that of the longer string around it, put together from names at growing
+offsets. Places whose shorter string no other document has drop out; the longer one decides the rest.
+
+Not every byte needs a row. All windows of ``length`` bytes in a row that hold the same least name
+form a run. A passage that two documents share has the same runs in both, except at its ends, so a
+run that an earlier document has too settles all its windows at once. The runs at the ends are
+compared window by window, among those with the same least name, so that results are exact.
 """
 
 from __future__ import annotations
@@ -19,16 +18,17 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.sources.shipping import ship_package
 from tarmac.sources.storage import fresh_path, write_table
 
-_PIECE = 1 << 19  # bytes of a text that are named at once
-_GAP_BITS, _PLACE_BITS, _KEY_BITS = 6, 31, 26  # a spot: text key, place in the text, distance to the next position
-_GAP, _PLACE = (1 << _GAP_BITS) - 1, (1 << _PLACE_BITS) - 1
+_PIECE = 1 << 19  # windows of a text that are named at once
+_COUNT_BITS, _PLACE_BITS, _KEY_BITS = 6, 31, 26  # a spot: text key, place of a run in the text, number of its windows
+_COUNT, _PLACE = (1 << _COUNT_BITS) - 1, (1 << _PLACE_BITS) - 1
 _NO_ID = (1 << 63) - 1
+_FREQUENT = 10_000  # runs with one least name, from which on they are split by window before they meet
 _BYTES = np.random.default_rng(0).integers(1, 1 << 63, 256, np.uint64)
 _STEP = np.array([0x9E3779B97F4A7C15], np.uint64)
 
@@ -52,185 +52,117 @@ def names(text: np.ndarray, length: int) -> np.ndarray:
         part, power, size = part[:len(part) - size] * power + part[size:], power * power, size * 2
 
 
-def _least(values: np.ndarray, width: int, pick: Callable = np.minimum) -> np.ndarray:
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` values in a row."""
     size = 1
     while size * 2 <= width:
-        values, size = pick(values[:-size], values[size:]), size * 2
-    return pick(values[:len(values) - (width - size)], values[width - size:]) if size < width else values
+        values, size = np.minimum(values[:-size], values[size:]), size * 2
+    return np.minimum(values[:len(values) - (width - size)], values[width - size:]) if size < width else values
 
 
-def chosen_positions(text: np.ndarray, length: int, core: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places whose string of ``core`` bytes has the least name in some window of ``length`` bytes, and these names."""
+def window_runs(text: np.ndarray, length: int, core: int) -> tuple[np.ndarray, ...]:
+    """(start, count, least, name) of all runs of windows with the same least name; ``name`` stands for all bytes of a run."""
     width, found = length - core + 1, []
-    for start in range(0, len(text), _PIECE):
-        low = max(start - length, 0)
-        piece = text[low:start + _PIECE + length]
-        if len(piece) < length:
-            continue
-        name = names(piece, core)
-        pad = np.zeros(width - 1, np.uint64)
-        least = _least(np.concatenate([pad, _least(name, width), pad]), width, np.maximum)
-        at = np.flatnonzero(least == name)
-        at = at[(at + low >= start) & (at + low < start + _PIECE)]
-        found.append((at + low, name[at]))
-    return tuple(np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
-
-
-def _batch(**columns: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in columns.items()})
-
-
-def _positions(length: int, core: int) -> Callable:
-    """(doc, spot, name) for the chosen positions of every text."""
+    for low in range(0, len(text) - length + 1, _PIECE):
+        part = names(text[low:low + _PIECE + length - 1], core)
+        least = _least(part, width)
+        new = np.append(True, least[1:] != least[:-1])
+        # One string over and over has the same least name everywhere; its run is cut into short ones.
+        place = np.arange(len(least))
+        start = np.flatnonzero(new | ((place - np.maximum.accumulate(np.where(new, place, 0))) % width == 0))
+        count = np.diff(start, append=len(least))
+        name = part[start]
+        for following in (part[start + length - core], part[start + count - 1 + length - core]):
+            name = _mixed(name * _STEP + following)
+        found.append((start + low, count, least[start], _mixed(name + count.astype(np.uint64))))
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
+def _runs(length: int, core: int) -> Callable:
+    """(doc, spot, core, name) for the runs of every text."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc, key, text in zip(*(c.to_pylist() for c in batch.columns)):
-                at, name = chosen_positions(np.frombuffer(text, np.uint8), length, core)
-                gap = np.clip(np.minimum(np.append(at[1:], len(text)), len(text) - length + 1) - at, 0, None)
-                rows.append((np.full(len(at), doc), key << _PLACE_BITS + _GAP_BITS | at << _GAP_BITS | gap, name.view(np.int64)))
+                start, count, least, name = window_runs(np.frombuffer(text, np.uint8), length, core)
+                spot = key << _PLACE_BITS + _COUNT_BITS | start << _COUNT_BITS | count
+                rows.append((np.full(len(start), doc), spot, least.view(np.int64), name.view(np.int64)))
             if rows:
-                yield _batch(**dict(zip(("doc", "spot", "name"), map(np.concatenate, zip(*rows)))))
-    return read
-
-
-def _by_document(work: Callable[[dict[str, np.ndarray]], pa.RecordBatch]) -> Callable:
-    """Call ``work`` with rows sorted by document and spot, never with a part of a document."""
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = []
-        for batch in batches:
-            kept.append(batch)
-            last = batch.column("doc")[-1].as_py() if len(batch) else None
-            if last is None or kept[0].column("doc")[0].as_py() == last:
-                continue
-            table = pa.Table.from_batches(kept).combine_chunks()
-            cut = int(np.searchsorted(table.column("doc").to_numpy(), last))
-            yield work({c: table.column(c).to_numpy()[:cut] for c in table.column_names})
-            kept = table.slice(cut).to_batches()
-        if kept:
-            table = pa.Table.from_batches(kept)
-            yield work({c: table.column(c).to_numpy() for c in table.column_names})
-    return read
-
-
-def _lines(rows: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
-    """The rows without repeats, their places on one line on which texts lie far apart, and their gaps."""
-    spot, doc = rows["spot"], rows["doc"]
-    new = np.ones(len(spot), bool)
-    new[1:] = (spot[1:] != spot[:-1]) | (doc[1:] != doc[:-1])
-    rows = {k: v[new] for k, v in rows.items()}
-    key, doc = rows["spot"] >> _PLACE_BITS + _GAP_BITS, rows["doc"]
-    text = np.zeros(len(doc), np.int64)
-    text[1:] = ((key[1:] != key[:-1]) | (doc[1:] != doc[:-1])).cumsum()
-    return rows, (text << _PLACE_BITS + 1) + (rows["spot"] >> _GAP_BITS & _PLACE), rows["spot"] & _GAP
-
-
-def _lengthen(length: int) -> Callable:
-    """Adds ``pair``, the name of a string up to twice as long, and its size ``longer``; both 0 for finished positions."""
-    def work(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
-        rows, line, gap = _lines(rows)
-        size, name = rows["size"], rows["name"].view(np.uint64)
-        partner = np.searchsorted(line, line + size, "right") - 1
-        offset = line[partner] - line
-        go = (offset > 0) & (size > 0) & (size < length - 1 + gap) & (size[partner] > 0)
-        pair = _mixed(_mixed(name * _STEP + offset.astype(np.uint64)) + name[partner])
-        return _batch(**rows, pair=np.where(go, pair.view(np.int64), 0), longer=np.where(go, offset + size[partner], 0))
-    return work
-
-
-def _openings(length: int, core: int) -> Callable:
-    """Marks positions from which all windows are found (``settled``), and those that lie in windows not found yet (``open``)."""
-    def work(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
-        rows, line, gap = _lines(rows)
-        settled = (rows["size"] >= length - 1 + gap) & (rows["first"] < rows["doc"])
-        done = np.append(0, np.where(settled, gap, 0).cumsum())
-
-        def found_before(x: np.ndarray) -> np.ndarray:
-            i = np.searchsorted(line, x, "right") - 1
-            return np.where(i >= 0, done[i] + np.minimum(x - line[i], gap[i]) * settled[i], 0)
-
-        start = np.maximum(line - (length - core), line >> _PLACE_BITS + 1 << _PLACE_BITS + 1)
-        return _batch(doc=rows["doc"], spot=rows["spot"], core=rows["core"], settled=settled,
-                      open=found_before(line + 1) - found_before(start) < line + 1 - start)
-    return work
-
-
-def _windows(length: int, core: int) -> Callable:
-    """(doc, spot, core, name) of every window whose least name is one of ``cores``."""
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc, key, text, cores in zip(*(batch.column(c).to_pylist() for c in ("doc", "key", "text", "cores"))):
-                text, cores = np.frombuffer(text, np.uint8), np.array(cores, np.int64)
-                for start in range(0, len(text) - length + 1, _PIECE):
-                    piece = text[start:start + _PIECE + length - 1]
-                    least = _least(names(piece, core), length - core + 1).view(np.int64)
-                    at = np.flatnonzero(np.isin(least, cores))
-                    yield _batch(doc=np.full(len(at), doc), spot=key << _PLACE_BITS + _GAP_BITS | at + start << _GAP_BITS | 1,
-                                 core=least[at], name=names(piece, length)[at].view(np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)], ["doc", "spot", "core", "name"])
     return read
 
 
 def _cut(length: int) -> Callable:
+    """Texts without the windows that ``cuts`` marks: one bit for each window of a run."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, spots in zip(batch.column("text").to_pylist(), batch.column("spots").to_pylist()):
-                spots = np.array(spots or [], np.int64)
-                start = spots >> _GAP_BITS & _PLACE
-                edges = np.zeros(len(text) + 1, np.int32)
-                np.add.at(edges, start, 1)
-                np.add.at(edges, start + (spots & _GAP) + length - 1, -1)
+            for text, cuts in zip(batch.column("text"), batch.column("cuts")):
+                text, edges = text.as_py(), np.zeros(len(text.as_buffer()) + 1, np.int32)
+                if cuts.is_valid:
+                    start = cuts.values.field("spot").to_numpy() >> _COUNT_BITS & _PLACE
+                    run, window = np.nonzero(cuts.values.field("found").to_numpy()[:, None] >> np.arange(_COUNT) & 1)
+                    np.add.at(edges, start[run] + window, 1)
+                    np.add.at(edges, start[run] + window + length, -1)
                 gone = edges[:-1].cumsum() > 0
                 kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
                 rows.append((len(text), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()), kept, hashlib.sha256(kept).hexdigest()))
-            columns = dict(zip(("n_bytes", "n_removed", "n_spans", "kept_text", "kept_sha256"), map(list, zip(*rows)))) if rows else {}
-            if columns:
+            if rows:
+                columns = dict(zip(("n_bytes", "n_removed", "n_spans", "kept_text", "kept_sha256"), map(list, zip(*rows))))
                 yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), **columns})
     return read
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 50, core: int | None = None, rounds: int = 2) -> DataFrame:
+def _compared(runs: DataFrame, length: int) -> DataFrame:
+    """(doc, spot, found) for ``runs`` (doc, spot, core, often, bytes): a bit for each window that an earlier document has.
+
+    Runs with the same least name meet in one task, which takes them apart there. Where they
+    are very many, the first document of every window is counted beforehand and joined.
+    """
+    def windows(rows: DataFrame) -> DataFrame:
+        each = F.expr(f"explode(sequence(0, cast(spot & {_COUNT} as int) - 1))")
+        return rows.select("doc", "spot", "core", "bytes", each.alias("at")).select(
+            "doc", "spot", "core", "at", F.expr(f"xxhash64(substring(bytes, at + 1, {length}))").alias("name"))
+
+    few = windows(runs.where(~F.col("often")).repartition("core")).withColumn("first", F.min("doc").over(Window.partitionBy("core", "name")))
+    many = windows(runs.where("often"))
+    many = many.join(many.groupBy("core", "name").agg(F.min("doc").alias("first")), ["core", "name"]).select(few.columns)
+    bits = F.expr("bit_or(shiftleft(1L, at))").alias("found")
+    return (few.where("first < doc").groupBy("core", "doc", "spot").agg(bits)
+            .union(many.where("first < doc").groupBy("core", "doc", "spot").agg(bits)).drop("core"))
+
+
+def remove_repeated_passages(docs: DataFrame, length: int = 50, frequent: int = _FREQUENT) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_text, kept_sha256) for every row of ``docs`` (doc_id, text).
 
     Removes each byte of a string of ``length`` bytes that also starts in a document with a smaller
     ``doc_id``. Texts are taken as UTF-8, null as empty; ``kept_text`` is binary, as a cut may split a
     character. Rows without an id come after all others, and rows with one id do not affect each other.
-    ``rounds`` decides how much is left to the comparison by window, not the result. ``length`` is at most 64.
+    ``frequent`` decides how runs are dealt out, not the result. ``length`` is at most 100.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    core = core or length // 2 + 1
+    core = length // 2 + 1
     text = F.coalesce("text", F.lit("")).cast("binary")
     texts = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc"),
                         F.xxhash64(text).bitwiseAND((1 << _KEY_BITS) - 1).alias("key"), text.alias("text"))
-    positions = texts.where(F.octet_length("text") >= length).select("doc", "key", "text").mapInArrow(_positions(length, core), "doc long, spot long, name long")
-    shared = _in_several(positions, "name")
-    state = positions.join(shared, "name").select("doc", "spot", F.col("name").alias("core"), "name", F.lit(core).cast("long").alias("size"), "first")
-    columns = "doc long, spot long, core long, name long, size long, first long"
-    for _ in range(rounds):
-        paired = write_table(_in_order(state).mapInArrow(_by_document(_lengthen(length)), f"{columns}, pair long, longer long"), fresh_path(spark, "prefixes"))
-        going = F.col("pair") != 0
-        again = _in_several(paired.where(going), "pair").withColumnRenamed("first", "found")
-        met = F.col("found").isNotNull()
-        more = paired.where(going).join(again, "pair", "left").select(
-            "doc", "spot", "core", F.col("pair").alias("name"), F.when(met, F.col("longer")).otherwise(0).alias("size"), F.coalesce("found", "doc").alias("first"))
-        state = more.unionByName(paired.where(~going).drop("pair", "longer"))
-    marked = write_table(_in_order(state).mapInArrow(_by_document(_openings(length, core)), "doc long, spot long, core long, settled boolean, open boolean"),
-                         fresh_path(spark, "settled"))
-    key = F.shiftright("spot", _PLACE_BITS + _GAP_BITS).alias("key")
-    asked = marked.where("open").join(_in_several(marked.where("open"), "core").select("core"), "core").groupBy("doc", key).agg(F.collect_set("core").alias("cores"))
-    windows = texts.join(asked, ["doc", "key"]).select("doc", "key", "text", "cores").mapInArrow(_windows(length, core), "doc long, spot long, core long, name long")
-    windows = write_table(windows, fresh_path(spark, "windows"))
-    late = windows.join(_in_several(windows, "core", "name"), ["core", "name"]).where("first < doc")
-    cuts = marked.where("settled").select("doc", "spot").union(late.select("doc", "spot")).groupBy("doc", key).agg(F.collect_set("spot").alias("spots"))
-    return texts.join(cuts, ["doc", "key"], "left").select("doc_id", "text", "spots").mapInArrow(
+    key = F.shiftright("spot", _PLACE_BITS + _COUNT_BITS).alias("key")
+
+    runs = texts.where(F.octet_length("text") >= length).select("doc", "key", "text").mapInArrow(_runs(length, core), "doc long, spot long, core long, name long")
+    same, near = Window.partitionBy("core", "name"), Window.partitionBy("core")
+    ranked = runs.repartition("core").withColumn("settled", F.min("doc").over(same) < F.col("doc")).withColumns({
+        "shared": (F.min("doc").over(near) < F.max("doc").over(near)) & (F.min("name").over(near) < F.max("name").over(near)),
+        "often": F.count("*").over(near) > frequent})
+    ranked = write_table(ranked.where("settled or shared").select("doc", "spot", "settled", "often", F.when(~F.col("settled"), F.col("core")).alias("core")),
+                         fresh_path(spark, "runs"))
+
+    asked = ranked.where(~F.col("settled")).groupBy("doc", key).agg(F.collect_list(F.struct("spot", "core", "often")).alias("runs"))
+    place = f"cast(shiftright(run.spot, {_COUNT_BITS}) & {_PLACE} as int)"
+    opened = texts.join(asked, ["doc", "key"]).select("doc", "text", F.explode("runs").alias("run")).select(
+        "doc", "run.*", F.expr(f"substring(text, {place} + 1, cast(run.spot & {_COUNT} as int) + {length - 1})").alias("bytes"))
+    late = _compared(write_table(opened, fresh_path(spark, "ends")), length)
+
+    whole = F.expr(f"shiftleft(1L, cast(spot & {_COUNT} as int)) - 1").alias("found")
+    cuts = ranked.where("settled").select("doc", "spot", whole).union(late).groupBy("doc", key).agg(F.collect_list(F.struct("spot", "found")).alias("cuts"))
+    return texts.join(cuts, ["doc", "key"], "left").select("doc_id", "text", "cuts").mapInArrow(
         _cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_text binary, kept_sha256 string")
-
-
-def _in_several(rows: DataFrame, *name: str) -> DataFrame:
-    """Names that occur in two documents or more, with the ``first`` of them."""
-    return rows.groupBy(*name).agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").drop("last")
-
-
-def _in_order(rows: DataFrame) -> DataFrame:
-    return rows.repartition("doc").sortWithinPartitions("doc", "spot")

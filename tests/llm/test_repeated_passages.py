@@ -48,21 +48,28 @@ def docs():
     return rows + [rows[60], (rows[61][0], rows[62][1])]
 
 
-@pytest.mark.parametrize("rounds", [0, 1, 2, 4])
-def test_repeated_passages(spark, docs, monkeypatch, rounds):
-    """Also when long texts are read in pieces, and however much is left to the comparison by window."""
+@pytest.mark.parametrize("frequent", [0, 3, 10_000])
+def test_repeated_passages(spark, docs, frequent):
+    """However many runs are split by window before they meet."""
     table = spark.createDataFrame(docs, "doc_id long, text string").withColumn("spot", F.lit("x")).repartition(4)
-    found = passages.remove_repeated_passages(table, rounds=rounds).drop("kept_text").collect()
+    found = passages.remove_repeated_passages(table, frequent=frequent).drop("kept_text").collect()
     key = lambda r: tuple(-1 if x is None else x for x in r)
     assert sorted(map(tuple, found), key=key) == sorted(removed_by_hand(docs, 50), key=key)
 
 
-def test_positions_do_not_depend_on_pieces(monkeypatch):
-    text = np.random.default_rng(1).integers(97, 101, 5000).astype(np.uint8)
-    whole = passages.chosen_positions(text, 50, 26)
+@pytest.mark.parametrize("letters", [1, 2, 4])
+def test_runs_hold_every_window_once(monkeypatch, letters):
+    """Also in texts of one letter and in texts read in pieces; equal names mean equal bytes."""
     monkeypatch.setattr(passages, "_PIECE", 333)
-    assert all((a == b).all() for a, b in zip(whole, passages.chosen_positions(text, 50, 26)))
-    assert np.diff(whole[0]).max() <= 25
+    text = np.random.default_rng(1).integers(97, 97 + letters, 5000).astype(np.uint8)
+    text[3000:3600] = text[100:700]
+    start, count, _, name = passages.window_runs(text, 50, 26)
+    assert start[0] == 0 and (start[1:] == (start + count)[:-1]).all() and start[-1] + count[-1] == 5000 - 49
+    assert count.max() <= 25
+    named = {}
+    for a, n, value in zip(start, count, name):
+        assert named.setdefault(value, text[a:a + n + 49].tobytes()) == text[a:a + n + 49].tobytes()
+    assert len(set(named.values())) == len(named) < len(start)
 
 
 def test_nothing_to_remove(spark):
