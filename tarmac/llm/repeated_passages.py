@@ -71,10 +71,11 @@ def window_runs(text: np.ndarray, length: int, core: int) -> tuple[np.ndarray, .
         place = np.arange(len(least))
         start = np.flatnonzero(new | ((place - np.maximum.accumulate(np.where(new, place, 0))) % width == 0))
         count = np.diff(start, append=len(least))
-        name = part[start]
-        for following in (part[start + length - core], part[start + count - 1 + length - core]):
-            name = _mixed(name * _STEP + following)
-        found.append((start + low, count, least[start], _mixed(name + count.astype(np.uint64))))
+        name = count.astype(np.uint64)
+        for window in (start, start + count - 1):  # the first and the last one overlap, so they hold all bytes
+            for offset in (*range(0, length - core, core), length - core):
+                name = _mixed(name * _STEP + part[window + offset])
+        found.append((start + low, count, least[start], name))
     return tuple(np.concatenate(c) for c in zip(*found))
 
 
@@ -132,17 +133,17 @@ def _compared(runs: DataFrame, length: int) -> DataFrame:
             .union(many.where("first < doc").groupBy("core", "doc", "spot").agg(bits)).drop("core"))
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 50, frequent: int = _FREQUENT) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 50, core: int = 16, frequent: int = _FREQUENT) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_text, kept_sha256) for every row of ``docs`` (doc_id, text).
 
     Removes each byte of a string of ``length`` bytes that also starts in a document with a smaller
     ``doc_id``. Texts are taken as UTF-8, null as empty; ``kept_text`` is binary, as a cut may split a
     character. Rows without an id come after all others, and rows with one id do not affect each other.
-    ``frequent`` decides how runs are dealt out, not the result. ``length`` is at most 100.
+    ``core`` (the length of the names that pick a run) and ``frequent`` decide how the work is dealt
+    out, not the result. ``length - core`` is at most 61.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    core = length // 2 + 1
     text = F.coalesce("text", F.lit("")).cast("binary")
     texts = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc"),
                         F.xxhash64(text).bitwiseAND((1 << _KEY_BITS) - 1).alias("key"), text.alias("text"))

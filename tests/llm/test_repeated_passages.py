@@ -48,11 +48,11 @@ def docs():
     return rows + [rows[60], (rows[61][0], rows[62][1])]
 
 
-@pytest.mark.parametrize("frequent", [0, 3, 10_000])
-def test_repeated_passages(spark, docs, frequent):
-    """However many runs are split by window before they meet."""
+@pytest.mark.parametrize("core, frequent", [(16, 0), (16, 3), (7, 10_000), (26, 10_000)])
+def test_repeated_passages(spark, docs, core, frequent):
+    """However long the names are that pick a run, and however many runs are split by window before they meet."""
     table = spark.createDataFrame(docs, "doc_id long, text string").withColumn("spot", F.lit("x")).repartition(4)
-    found = passages.remove_repeated_passages(table, frequent=frequent).drop("kept_text").collect()
+    found = passages.remove_repeated_passages(table, core=core, frequent=frequent).drop("kept_text").collect()
     key = lambda r: tuple(-1 if x is None else x for x in r)
     assert sorted(map(tuple, found), key=key) == sorted(removed_by_hand(docs, 50), key=key)
 
@@ -63,9 +63,9 @@ def test_runs_hold_every_window_once(monkeypatch, letters):
     monkeypatch.setattr(passages, "_PIECE", 333)
     text = np.random.default_rng(1).integers(97, 97 + letters, 5000).astype(np.uint8)
     text[3000:3600] = text[100:700]
-    start, count, _, name = passages.window_runs(text, 50, 26)
+    start, count, _, name = passages.window_runs(text, 50, 16)
     assert start[0] == 0 and (start[1:] == (start + count)[:-1]).all() and start[-1] + count[-1] == 5000 - 49
-    assert count.max() <= 25
+    assert count.max() <= 35
     named = {}
     for a, n, value in zip(start, count, name):
         assert named.setdefault(value, text[a:a + n + 49].tobytes()) == text[a:a + n + 49].tobytes()
