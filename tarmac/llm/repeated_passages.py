@@ -79,17 +79,34 @@ def window_runs(text: np.ndarray, length: int, core: int) -> tuple[np.ndarray, .
     return tuple(np.concatenate(c) for c in zip(*found))
 
 
+def _known(doc: np.ndarray, core: np.ndarray, name: np.ndarray) -> np.ndarray:
+    """Whether a row before or after has the same names and a smaller ``doc``."""
+    order = np.lexsort((doc, name, core))
+    new = np.append(True, (np.diff(name[order]) != 0) | (np.diff(core[order]) != 0))
+    known = np.empty(len(doc), bool)
+    known[order] = doc[order] > doc[order][new][new.cumsum() - 1]
+    return known
+
+
 def _runs(length: int, core: int) -> Callable:
-    """(doc, spot, core, name) for the runs of every text."""
+    """(doc, spot, core, name) for the runs of every text.
+
+    A run that an earlier document of the same batch has too is settled already. It has no ``name``, and in
+    place of ``core`` a number that spreads such rows, so that a frequent passage does not fill one task.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc, key, text in zip(*(c.to_pylist() for c in batch.columns)):
                 start, count, least, name = window_runs(np.frombuffer(text, np.uint8), length, core)
                 spot = key << _PLACE_BITS + _COUNT_BITS | start << _COUNT_BITS | count
-                rows.append((np.full(len(start), doc), spot, least.view(np.int64), name.view(np.int64)))
+                rows.append((np.full(len(start), doc), spot, least, name))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)], ["doc", "spot", "core", "name"])
+                doc, spot, least, name = map(np.concatenate, zip(*rows))
+                known = _known(doc, least, name)
+                least = np.where(known, _mixed(spot.astype(np.uint64) >> np.uint64(16)), least)
+                columns = [pa.array(doc), pa.array(spot), pa.array(least.view(np.int64)), pa.array(name.view(np.int64), mask=known)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc", "spot", "core", "name"])
     return read
 
 
@@ -151,7 +168,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, core: int = 16,
 
     runs = texts.where(F.octet_length("text") >= length).select("doc", "key", "text").mapInArrow(_runs(length, core), "doc long, spot long, core long, name long")
     same, near = Window.partitionBy("core", "name"), Window.partitionBy("core")
-    ranked = runs.repartition("core").withColumn("settled", F.min("doc").over(same) < F.col("doc")).withColumns({
+    ranked = runs.repartition("core").withColumn("settled", F.col("name").isNull() | (F.min("doc").over(same) < F.col("doc"))).withColumns({
         "shared": (F.min("doc").over(near) < F.max("doc").over(near)) & (F.min("name").over(near) < F.max("name").over(near)),
         "often": F.count("*").over(near) > frequent})
     ranked = write_table(ranked.where("settled or shared").select("doc", "spot", "settled", "often", F.when(~F.col("settled"), F.col("core")).alias("core")),
