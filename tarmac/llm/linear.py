@@ -27,14 +27,14 @@ class HashedText:
     """How a text becomes features, and the weights once they are fitted.
 
     ``bits``: log2 of the number of weights. ``pairs``: also count neighbouring
-    tokens. ``prefix``: also count the first so many bytes of longer tokens.
+    tokens. ``stems``: also count the beginnings of longer tokens, of so many bytes each.
     ``lower``: ignore the case of A-Z. ``length_power``: counts are divided by
     the number of tokens to this power, and multiplied by ``scale``.
     """
 
     bits: int = 18
     pairs: bool = True
-    prefix: int = 0
+    stems: tuple[int, ...] = ()
     lower: bool = False
     length_power: float = 1.0
     scale: float = 20.0
@@ -48,7 +48,7 @@ class HashedText:
         that comes again at once, or after one other, counts as a pair of its own
         kind (slots 1 and 2), whatever the token: stuttering text shares no words.
         """
-        tokens, first, stems = hashed_tokens(data, offsets, self.lower, self.prefix)
+        tokens, first, stems = hashed_tokens(data, offsets, self.lower, self.stems)
         shift = np.uint64(64 - self.bits)
         kinds = [(tokens >> shift).astype(np.int64)]
         if self.pairs and len(tokens):
@@ -60,8 +60,7 @@ class HashedText:
             pair[:-1][tokens[:-1] == tokens[1:]] = 1
             pair[first[1:][first[1:] > first[:-1]] - 1] = 0
             kinds.append(pair)
-        if self.prefix:
-            kinds.append((stems >> shift).astype(np.int64))
+        kinds += [(stem >> shift).astype(np.int64) for stem in stems]
         return kinds, first
 
     def factor(self, n_tokens: np.ndarray) -> np.ndarray:

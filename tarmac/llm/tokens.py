@@ -67,15 +67,15 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tup
 
 
 def hashed_tokens(data: np.ndarray, offsets: np.ndarray, lower: bool = False,
-                  prefix: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash of each token, first token of each row and the end, hash of each token's first ``prefix`` bytes).
+                  stems: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """(hash of each token, first token of each row and the end, hashes of each token's first bytes).
 
-    The last is empty without ``prefix``; tokens no longer than it have prefix hash 0.
+    The last has one array for each number of bytes in ``stems``; tokens no longer than it have hash 0 there.
     """
     n = len(data)
     rows = len(offsets) - 1
     if not n:
-        return np.zeros(0, np.uint64), np.zeros(rows + 1, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(rows + 1, np.int64), [np.zeros(0, np.uint64) for _ in stems]
     kind = _KIND[data]
     cut = np.empty(n, bool)
     cut[0] = True
@@ -92,8 +92,9 @@ def hashed_tokens(data: np.ndarray, offsets: np.ndarray, lower: bool = False,
     values *= power[:n]
     np.cumsum(values, out=sums[1:])
     tokens = mix((sums[ends] - sums[starts]) * inverse[starts])
-    stems = np.zeros(0, np.uint64)
-    if prefix:
-        stems = mix((sums[np.minimum(starts + prefix, ends)] - sums[starts]) * inverse[starts] + np.uint64(1))
-        stems[ends - starts <= prefix] = 0
-    return tokens, np.searchsorted(starts, offsets), stems
+    beginnings = []
+    for length in stems:
+        beginning = mix((sums[np.minimum(starts + length, ends)] - sums[starts]) * inverse[starts] + np.uint64(1))
+        beginning[ends - starts <= length] = 0
+        beginnings.append(beginning)
+    return tokens, np.searchsorted(starts, offsets), beginnings

@@ -181,8 +181,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -
     """
     restorer = fit_restorer(docs)
     sample = labelled_sample(docs, labels, "toxic", max_rows)
-    features = HashedText(pairs=False, prefix=4, lower=True, length_power=0.5, scale=5.0)
-    model = fit(sample, features, Ftrl(l1=1.0), prepare=restorer)
+    features = HashedText(pairs=False, stems=(4, 5, 6, 8), lower=True, length_power=0.5, scale=5.0)
+    model = fit(sample, features, Ftrl(alpha=0.5, l1=6.0, passes=10), prepare=restorer)
     scored = with_score(docs, model, prepare=restorer)
     return (scored.withColumn("held_out", held_out(F.col("doc_id")))
             .withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tarmac.llm.html_text import extract_main_text, main_text
 from tarmac.llm.language import fit_languages, identify_languages
 from tarmac.llm.quality import keep_good, score_quality
+from tarmac.llm.tokens import hashed_tokens
 from tarmac.llm.toxicity import fit_restorer, score_toxicity
 
 ODD_TEXTS = [None, "", " \n\t", "x" * 300_000, "word " * 50_000]
@@ -55,6 +57,28 @@ def test_scores_without_labels_or_rows(labelled):
     assert score_quality(docs.limit(0), labels).count() == 0
 
 
+def test_insults_are_known_by_their_stems(spark):
+    """Every toxic text has an insult with an ending of its own; the words are made up for the test."""
+    rows, labels = [], []
+    for i in range(400):
+        ending = "".join(chr(97 + i // 7 ** k % 7) for k in range(4))
+        rows.append((i, f"people walk along the river in the evening and see a {'grumbold' if i % 4 == 1 else 'grumpy'}{ending}"))
+        labels.append((i, int(i % 4 == 1)))
+    docs, labels = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")
+    tested = score_toxicity(docs, labels).where("held_out").join(labels, "doc_id")
+    assert tested.where("predicted <> toxic").count() == 0 and tested.where("toxic = 1").count() > 10
+
+
+def test_beginnings_of_tokens():
+    words = "a abcd abcde abcdef ABCDEFG abcxyz é éé ééé".split()
+    data = " ".join(words).encode()
+    tokens, _, stems = hashed_tokens(np.frombuffer(data, np.uint8), np.array([0, len(data)]), True, (4, 6))
+    assert len(set(tokens.tolist())) == len(words)
+    for length, found in zip((4, 6), stems, strict=True):
+        plain = [w.lower().encode()[:length] if len(w.encode()) > length else None for w in words]
+        assert [[a == b for b in plain] for a in plain] == [[a == b for b in found.tolist()] for a in found.tolist()]
+
+
 def test_disguised_words_are_restored(spark):
     corpus = spark.createDataFrame([("you stupid idiot go home you stupid idiot " * 50,)], "text string")
     restorer = fit_restorer(corpus)
