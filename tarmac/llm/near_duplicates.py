@@ -2,12 +2,12 @@
 
 Fingerprints that differ in at most four of 64 bits share at least four of
 their eight bytes at the same place. An index on byte positions therefore finds
-every such pair: its keys are twenty triples of positions, chosen so that any
-four positions hold one of them whole. The bytes that a candidate pair shares
-are tallied, pairs below four are dropped, and the rest are verified by their
-bit distance. Equal fingerprints are joined before, so a large group of copies
-is one entry of the index; a large group of near copies is joined through a few
-of its members, not pair by pair.
+every such pair: its keys are the 70 choices of four positions with the bytes
+there. A key has 32 bits, so that few fingerprints meet by chance even among
+billions. The bytes that a candidate pair shares are tallied, pairs below four
+are dropped, and the rest are verified by their bit distance. Equal fingerprints
+are joined before, so a large group of copies is one entry of the index; a large
+group of near copies is joined through a few of its members, not pair by pair.
 """
 
 from __future__ import annotations
@@ -25,28 +25,14 @@ MAX_BITS = 4
 SHARED_BYTES = 8 - MAX_BITS
 
 
-def _position_triples() -> list[tuple[int, ...]]:
-    """Twenty triples of the eight byte positions, at least one within any four positions.
-
-    The positions form three parts in a ring; a triple counts if it lies in one
-    part, or has two positions in a part and one in the next.
-    """
-    ring = [0, 0, 0, 1, 1, 1, 2, 2]
-
-    def chosen(triple: tuple[int, ...]) -> bool:
-        parts = [ring[p] for p in triple]
-        return any(parts.count(k) == 3 or parts.count(k) == 2 and parts.count((k + 1) % 3) == 1 for k in range(3))
-
-    return [t for t in combinations(range(8), 3) if chosen(t)]
-
-
 def _mask(positions: tuple[int, ...]) -> int:
     """The bytes at these positions, as a signed 64-bit number."""
     bits = sum(0xFF << (8 * p) for p in positions)
     return bits - (1 << 64) if bits >> 63 else bits
 
 
-TRIPLES = _position_triples()
+#: Every choice of as many byte positions as a near pair must share.
+CHOICES = list(combinations(range(8), SHARED_BYTES))
 
 
 def _differing() -> Column:
@@ -60,10 +46,10 @@ def _near() -> Column:
 
 
 def _index(fingerprints: DataFrame) -> DataFrame:
-    """(key, bytes, simhash, …): every fingerprint under each of the twenty triples."""
+    """(key, bytes, simhash, …): every fingerprint under each choice of byte positions."""
     entries = F.explode(F.array(*[
         F.struct(F.lit(k).alias("key"), F.col("simhash").bitwiseAND(F.lit(_mask(t))).alias("bytes"))
-        for k, t in enumerate(TRIPLES)
+        for k, t in enumerate(CHOICES)
     ]))
     return fingerprints.select("*", entries.alias("e")).select("e.*", *fingerprints.columns)
 
@@ -71,7 +57,7 @@ def _index(fingerprints: DataFrame) -> DataFrame:
 def _links_to_centres(fingerprints: DataFrame) -> DataFrame:
     """Pairs (a, b) at most four bits apart in which ``b`` is the one fingerprint drawn for an index entry.
 
-    There is one pair at most for each fingerprint and triple, however large the group.
+    There is one pair at most for each fingerprint and choice of positions, however large the group.
     """
     index = _index(fingerprints).withColumnRenamed("simhash", "a")
     centres = index.groupBy("key", "bytes").agg(F.min_by("a", F.xxhash64("a")).alias("b"), F.count("*").alias("n")).where("n > 1")
