@@ -229,6 +229,11 @@ def late_delivered_rows_by_file(spark: SparkSession, tables_dir: str) -> DataFra
     return quality.late_rows_by_file(typed(spark, tables_dir))
 
 
+def contradictory_flight_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose fields contradict each other, with the reasons, to find wrong labels before training."""
+    return quality.contradictions(typed(spark, tables_dir))
+
+
 def latest_flight_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current row per flight, the latest delivery winning; written once."""
     cols = ["flight_id", "source_file", "received_at", "Year", "Month", "DayofMonth",
