@@ -75,6 +75,13 @@ def test_fingerprint_groups(spark):
     assert {r["simhash"]: r["component"] for r in near_duplicates.fingerprint_groups(rows).collect()} == {v: find(v) for v in values}
 
 
+def test_fingerprint_index_is_never_broadcast(spark, capsys):
+    """Spark takes the index for as small as the fingerprints it comes from, so a join must not leave it the choice."""
+    rows = spark.range(100).select(F.xxhash64("id").alias("simhash"))
+    near_duplicates.shared_entries(rows).explain()
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
+
+
 def test_one_of_each_group_stays(docs):
     kept = near_duplicates.keep_one_of_each_group(docs)
     assert kept.columns == docs.columns
