@@ -2,8 +2,9 @@
 
 CSV cannot hold vectors, so ``OriginVec`` and ``DestVec`` are written as
 JSON arrays of numbers. Doubles are written in plain decimal notation so they
-read back to the same values. The target folder must not exist yet; Spark's commit protocol makes the files appear
-only when the whole write has succeeded.
+read back to the same values. The files are compressed, since a vector with a slot for every
+airport is thousands of characters of mostly zeros. The target folder must not exist yet; Spark's
+commit protocol makes the files appear only when the whole write has succeeded.
 """
 
 from __future__ import annotations
@@ -44,8 +45,8 @@ def to_csv_columns(df: DataFrame) -> DataFrame:
 
 
 def write_prepared_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files with a header to the folder ``path``, which must not exist yet."""
-    to_csv_columns(df).write.options(**_OPTIONS).csv(path)
+    """Write ``df`` as gzipped CSV files with a header to the folder ``path``, which must not exist yet."""
+    to_csv_columns(df).write.options(**_OPTIONS, compression="gzip").csv(path)
 
 
 def read_prepared_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -109,3 +109,10 @@ def test_csv_export_reads_back(spark, scratch, files):
     assert row["OriginVec"].startswith("[") and row["CRSArrMinutes"] == "570"
     spaced = back.filter(F.col("Origin") == "AAA ").count()
     assert spaced == prepared.filter(F.col("Origin") == "AAA ").count() > 0
+
+
+def test_csv_export_is_compressed(spark, scratch, files):
+    path = f"{scratch}/small_export"
+    write_prepared_csv(prepare(all_rows(spark, files)).table, path)
+    written = spark.read.format("binaryFile").load(path).select("path").collect()
+    assert written and all(r["path"].endswith(".csv.gz") for r in written)
