@@ -77,6 +77,20 @@ def test_monthly_totals_restate_past_months(spark, scratch, files):
     assert same_rows(latest_version(spark, sink).select(*want.columns), want)
 
 
+def test_report_state_has_few_parts(spark, scratch, files):
+    """Every batch commits each part, so their number must not follow the session's shuffle partitions."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "20")
+    try:
+        monthly_totals_stream(spark, f"{files}/*", f"{scratch}/ckpt", f"{scratch}/months")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "20"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{scratch}/ckpt/state/0")
+    found = {r["path"].split("/state/0/")[1].split("/")[0] for r in parts.select("path").collect()}
+    assert len({p for p in found if p.isdigit()}) == 8
+
+
 def test_ingest_stream_takes_each_file_once(spark, scratch, files):
     """Also beside a batch load into the same store, and when a batch is repeated after a stop."""
     ckpt, store = f"{scratch}/ckpt", f"{scratch}/store"
