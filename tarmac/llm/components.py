@@ -20,10 +20,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     both = write_table(both, fresh_path(spark, "links"))
     labels = write_table(both.select(F.col("a").alias("node"), F.col("a").alias("root")).distinct(), fresh_path(spark, "roots"))
     while True:
-        near = both.join(labels, both.b == labels.node).groupBy("a").agg(F.min("root").alias("near"))
-        lower = labels.join(near, labels.node == near.a).select("node", F.col("root").alias("was"), F.least("root", "near").alias("root"))
+        near = both.join(labels.hint("merge"), both.b == labels.node).groupBy("a").agg(F.min("root").alias("near"))
+        lower = labels.join(near.hint("merge"), labels.node == near.a).select("node", F.col("root").alias("was"), F.least("root", "near").alias("root"))
         above = labels.select(F.col("node").alias("root"), F.col("root").alias("above"))
-        step = lower.join(above, "root").select("node", "was", F.least("root", "above").alias("root"))
+        step = lower.join(above.hint("merge"), "root").select("node", "was", F.least("root", "above").alias("root"))
         step = write_table(step, fresh_path(spark, "roots"))
         labels = step.select("node", "root")
         if step.where("root <> was").isEmpty():

@@ -88,14 +88,14 @@ def fingerprint_groups(fingerprints: DataFrame) -> DataFrame:
     index = write_table(shared_entries(fingerprints), fresh_path(fingerprints.sparkSession, "index"))
     near = connected_components(_links_to_centres(index))
     roots = connected_components(_links_between_groups(index, near)).toDF("root", "component")
-    grouped = fingerprints.join(near.withColumnRenamed("node", "simhash"), "simhash", "left").withColumn("root", F.coalesce("root", "simhash"))
-    return grouped.join(roots, "root", "left").select("simhash", F.coalesce("component", "root").alias("component"))
+    grouped = fingerprints.join(near.withColumnRenamed("node", "simhash").hint("merge"), "simhash", "left").withColumn("root", F.coalesce("root", "simhash"))
+    return grouped.join(roots.hint("merge"), "root", "left").select("simhash", F.coalesce("component", "root").alias("component"))
 
 
 def _with_component(rows: DataFrame) -> DataFrame:
     """``rows`` with ``component``: the smallest fingerprint linked to theirs, directly or through others."""
     distinct = write_table(rows.select("simhash").distinct(), fresh_path(rows.sparkSession, "fingerprints"))
-    return rows.join(fingerprint_groups(distinct), "simhash")
+    return rows.join(fingerprint_groups(distinct).hint("merge"), "simhash")
 
 
 def near_duplicate_groups(docs: DataFrame, length: int = 4) -> DataFrame:
@@ -109,7 +109,8 @@ def near_duplicate_groups(docs: DataFrame, length: int = 4) -> DataFrame:
     each = _with_component(rows.groupBy("simhash").agg(F.min("doc_id").alias("first_id")))
     each = write_table(each, fresh_path(docs.sparkSession, "groups"))
     ids = each.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return rows.join(each.join(ids, "component").select("simhash", "component_id"), "simhash").select("doc_id", "simhash", "component_id")
+    named = each.join(ids.hint("merge"), "component").select("simhash", "component_id")
+    return rows.join(named.hint("merge"), "simhash").select("doc_id", "simhash", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, length: int = 4) -> DataFrame:
@@ -124,5 +125,5 @@ def keep_one_of_each_group(docs: DataFrame, length: int = 4) -> DataFrame:
     slim = numbered.select("simhash", F.struct(F.col("doc_id").isNull(), "doc_id", "row").alias("rank"))
     each = _with_component(slim.groupBy("simhash").agg(F.min("rank").alias("rank")))
     kept = each.groupBy("component").agg(F.min("rank").alias("rank")).select(F.col("rank.row").alias("row"))
-    dropped = write_table(slim.select("rank.row").join(kept, "row", "left_anti"), fresh_path(spark, "copies"))
-    return numbered.join(dropped, "row", "left_anti").select("doc.*")
+    dropped = write_table(slim.select("rank.row").join(kept.hint("merge"), "row", "left_anti"), fresh_path(spark, "copies"))
+    return numbered.join(dropped.hint("merge"), "row", "left_anti").select("doc.*")

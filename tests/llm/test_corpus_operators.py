@@ -82,6 +82,12 @@ def test_fingerprint_index_is_never_broadcast(spark, capsys):
     assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
 
 
+def test_groups_are_joined_without_broadcasts(docs, capsys):
+    """The tables of fingerprints and groups grow with the documents, so Spark's driver must not gather them."""
+    near_duplicates.near_duplicate_groups(docs).explain()
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
+
+
 def test_one_of_each_group_stays(docs):
     kept = near_duplicates.keep_one_of_each_group(docs)
     assert kept.columns == docs.columns
