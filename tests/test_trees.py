@@ -60,3 +60,12 @@ def test_forest_parts_are_scored_as_their_models(spark, rows, scratch):
         again = kind.load(f"{scratch}/{name}").transform(rows).select("id", "prediction")
         assert again.exceptAll(model.transform(rows).select("id", "prediction")).isEmpty()
         assert sum(model.featureImportances.toArray()) == pytest.approx(1)
+
+
+def test_a_pass_hands_over_one_row_for_each_tree_and_task(rows):
+    """The sums of a level travel packed; one row for each of them would outnumber the flights on deep levels."""
+    binned = trees.bin_rows(rows, "ArrDelay", "features")
+    growing = [trees.Ensemble(fold, None, [trees.Tree(0, 3, True)]) for fold in (None, 1)]
+    packed = binned.blocks.mapInArrow(trees._sum_cells(binned.bins, growing, 0, 42, 8), "part long, cells binary, sums binary")
+    assert 0 < packed.count() <= 2 * binned.tasks
+    binned.release()
