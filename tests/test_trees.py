@@ -69,3 +69,15 @@ def test_a_pass_hands_over_one_row_for_each_tree_and_task(rows):
     packed = binned.blocks.mapInArrow(trees._sum_cells(binned.bins, growing, 0, 42, 8), "part long, cells binary, sums binary")
     assert 0 < packed.count() <= 2 * binned.tasks
     binned.release()
+
+
+def test_boosting_keeps_what_the_trees_before_predict(rows):
+    """Each new tree reads one number a row, however many trees came before it."""
+    binned = trees.bin_rows(rows, "ArrDelay", "features")
+    first = trees.Ensemble(None, 0.05, [trees.Tree(0, 0, False)])
+    first.trees[0].sums[0] = 2, 14, 98
+    after = trees._with_last_trees(binned, [first], 0)
+    known = [block.known for block in trees._read(after.blocks.toArrow().to_batches(), binned.bins)]
+    assert np.concatenate(known, axis=1).tolist() == [[7.0] * rows.count()]
+    after.release()
+    binned.release()
