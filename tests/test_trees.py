@@ -71,6 +71,24 @@ def test_a_pass_hands_over_one_row_for_each_tree_and_task(rows):
     binned.release()
 
 
+def test_large_models_are_loaded_with_all_their_nodes(rows, monkeypatch):
+    """Models that are too large to be made node by node equal those that are."""
+    binned = trees.bin_rows(rows, "ArrDelay", "features")
+    for name in ("random_forest", "decision_tree", "gradient_boosted_trees"):
+        family = families(POINTS, [name])[0]
+        ensemble, _ = trees._fit(binned, family, family.points[-1:], [None])[0]
+        one_by_one, loaded = (monkeypatch.setattr(trees, "_NODES_ONE_BY_ONE", most) or trees.as_model(
+            rows.sparkSession, binned.bins, family, family.points[-1], ensemble) for most in (10_000, 0))
+        assert loaded.toDebugString.splitlines()[1:] == one_by_one.toDebugString.splitlines()[1:]
+        assert loaded.featureImportances == one_by_one.featureImportances
+        assert loaded.extractParamMap().keys() == one_by_one.extractParamMap().keys()
+    binned.release()
+    growing = [trees.Ensemble(fold, None, [trees.Tree(0, 3, True)]) for fold in (None, 1)]
+    packed = binned.blocks.mapInArrow(trees._sum_cells(binned.bins, growing, 0, 42, 8), "part long, cells binary, sums binary")
+    assert 0 < packed.count() <= 2 * binned.tasks
+    binned.release()
+
+
 def test_boosting_keeps_what_the_trees_before_predict(rows):
     """Each new tree reads one number a row, however many trees came before it."""
     binned = trees.bin_rows(rows, "ArrDelay", "features")
