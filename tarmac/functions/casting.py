@@ -38,9 +38,12 @@ _NUMBER = r"^ *([+-]?[0-9]+)(?:\.[0-9]*)? *\z"
 
 
 def lenient_int(col: Column | str) -> Column:
-    """Read feed number text as an int; bad or out-of-range text gives null."""
+    """Read feed number text as an int; bad or out-of-range text gives null.
+
+    Text without a number is null before the cast, since a failed cast costs several times a good one.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_extract(c, _NUMBER, 1).try_cast("int")
+    return F.nullif(F.regexp_extract(c, _NUMBER, 1), F.lit("")).try_cast("int")
 
 
 def is_present(col: Column | str) -> Column:

@@ -7,6 +7,8 @@ taxi-out time, no diverted flag).
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -197,3 +199,19 @@ def test_typed_table_prunes_months_and_pushes_filters(spark, delivery, scratch):
     assert "PartitionFilters: [isnotnull(Year" in plan
     assert "EqualTo(Diverted,0)" in plan
     assert as_dict(query, "Origin") == {"AAA": 23, "BBB": 30, "CCC": 12, "DDD": None}
+
+
+def test_text_without_a_number_is_typed_as_fast_as_numbers(spark):
+    def seconds(text: str) -> float:
+        rows = spark.range(400_000).select(F.when(F.col("id") >= 0, text).alias("a")).cache()
+        rows.count()
+        typed, times = rows.select(*[lenient_int(F.concat("a", F.lit(" " * i))).alias(f"c{i}") for i in range(8)]), []
+        for _ in range(3):
+            start = time.perf_counter()
+            typed.write.format("noop").mode("overwrite").save()
+            times.append(time.perf_counter() - start)
+        rows.unpersist()
+        return min(times)
+
+    seconds("12")
+    assert seconds("NA") < 2 * seconds("12")
