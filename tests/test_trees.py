@@ -12,6 +12,7 @@ from tarmac.functions.metrics import r2_table
 from tarmac.operators import trees
 from tarmac.operators.families import GridPoint, families
 from tarmac.operators.tuning import cross_validate
+from tarmac.sources.deliveries import session_settings
 
 POINTS = [GridPoint("random_forest", 2, 1, (("maxDepth", 2), ("numTrees", 3)), None, True),
           GridPoint("random_forest", 2, 2, (("maxDepth", 4), ("numTrees", 5)), None, True),
@@ -99,3 +100,11 @@ def test_boosting_keeps_what_the_trees_before_predict(rows):
     assert np.concatenate(known, axis=1).tolist() == [[7.0] * rows.count()]
     after.release()
     binned.release()
+
+
+def test_small_batches_are_joined_to_large_blocks(spark, rows):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        binned = trees.bin_rows(rows.coalesce(2), "ArrDelay", "features")
+        labels = [np.frombuffer(r["label"]) for r in binned.blocks.select("label").collect()]
+        binned.release()
+    assert len(labels) <= 2 and sum(map(len, labels)) == 3000
